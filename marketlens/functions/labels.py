@@ -94,4 +94,14 @@ def churn_risk(r, settings: RunSettings = DEFAULT_SETTINGS) -> Column:
 
 
 def day_name(c) -> Column:
-    return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), _col(c) + 1)
+    """'Sunday' for 0 through 'Saturday' for 6; NULL otherwise."""
+    return label_of(c, dict(enumerate(DAY_NAMES)))
+
+
+def label_of(c, mapping: dict) -> Column:
+    """Look a value up in a fixed mapping; NULL when it is not listed."""
+    c = _col(c)
+    expr = None
+    for key, label in mapping.items():
+        expr = F.when(c == key, F.lit(label)) if expr is None else expr.when(c == key, F.lit(label))
+    return expr

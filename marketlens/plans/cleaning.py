@@ -21,8 +21,7 @@ from marketlens.settings import DEFAULT_SETTINGS
 from marketlens.sources.landing import is_header_row
 
 # Tie-break order for copies of one order: earliest landing, then every other column.
-FIRST_LANDED_ORDER = ascending_nulls_last(
-    ["loaded_at"] + [c for c in STAGED_SALES_COLUMNS if c not in ("order_id", "loaded_at")])
+FIRST_LANDED_COLUMNS = ["loaded_at"] + [c for c in STAGED_SALES_COLUMNS if c not in ("order_id", "loaded_at")]
 
 
 def _stamp(run_ts: dt.datetime):
@@ -31,7 +30,8 @@ def _stamp(run_ts: dt.datetime):
 
 def first_landed_orders(staged: DataFrame) -> DataFrame:
     """The first-landed copy of each order_id (all NULL ids are one order)."""
-    return first_per_key(staged.select(*STAGED_SALES_COLUMNS), ["order_id"], FIRST_LANDED_ORDER)
+    return first_per_key(staged.select(*STAGED_SALES_COLUMNS), ["order_id"],
+                         ascending_nulls_last(FIRST_LANDED_COLUMNS))
 
 
 def finish_clean_sales(survivors: DataFrame, run_ts: dt.datetime) -> DataFrame:

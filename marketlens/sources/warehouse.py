@@ -47,6 +47,9 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name.lower()}/run={self.token}"
 
+    def export_path(self, name: str) -> str:
+        return f"{self.root}/export/{name.lower()}/run={self.token}"
+
     def is_complete(self, layer: str, name: str) -> bool:
         return storage.exists(self.spark, self.path(layer, name) + "/_SUCCESS")
 
