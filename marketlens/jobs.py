@@ -322,3 +322,30 @@ def export_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
         refresh.refresh_warehouse(wh)
     return refresh.export_mart_csv(wh)
 
+
+
+# Incremental ---------------------------------------------------------------
+
+def _incremental_root(spark: SparkSession, folder: str, kind: str) -> str:
+    return f"{_wh(spark, folder).root}/incremental/{kind}"
+
+
+def merge_sales_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every landed day not merged yet into the clean table; return the table."""
+    from marketlens.plans.incremental import IncrementalSales
+    inc = IncrementalSales(spark, _incremental_root(spark, folder, "clean_sales"), DEFAULT_SETTINGS)
+    for _ in inc.catch_up(_p(spark, folder).staged_sales):
+        pass
+    return inc.clean_table()
+
+
+def incremental_dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the customer dimension after each merged sales step; return the latest one."""
+    from marketlens.plans.incremental import IncrementalDimension
+    p = _p(spark, folder)
+    inc = IncrementalDimension(spark, _incremental_root(spark, folder, "customer_dimension"), p.settings)
+    return inc.refresh(p.staged_sales, p.clean_products, p.clean_customers)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.approx_top_products(_p(spark, folder).clean_sales)

@@ -210,3 +210,15 @@ def approx_distinct_customers_by_region(clean_sales: DataFrame, rsd: float = 0.0
     return clean_sales.groupBy("region").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+
+
+def approx_top_products(clean_sales: DataFrame, k: int = 20) -> DataFrame:
+    """The k products with the most order lines.
+
+    Counts come from a partial (map-side) aggregate whose hash map spills to
+    disk, so memory per task stays bounded; the counts are exact, which is
+    within any error allowance, and ties at the cut are broken by product id.
+    """
+    counts = (clean_sales.where(F.col("product_id").isNotNull())
+              .groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("estimated_lines")))
+    return counts.orderBy(F.col("estimated_lines").desc(), F.col("product_id").asc()).limit(k)

@@ -125,5 +125,8 @@ def label_customers(metrics: DataFrame, thresholds: DataFrame,
 def dim_customer_segments(fact: DataFrame, settings: RunSettings = DEFAULT_SETTINGS,
                           metrics: DataFrame | None = None) -> DataFrame:
     """Customer metrics plus lifetime value and recency-frequency-monetary labels."""
-    metrics = metrics if metrics is not None else customer_metrics(fact, settings.as_of)
+    if metrics is None:
+        # Thresholds and labels both read the metrics; checkpointing computes them once
+        # and keeps them in the shared checkpoint folder if an executor is lost.
+        metrics = customer_metrics(fact, settings.as_of).checkpoint()
     return label_customers(metrics, rfm_percentile_thresholds(metrics, settings), settings)

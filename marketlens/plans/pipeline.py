@@ -83,7 +83,8 @@ class Pipeline:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return customers.customer_metrics(self.fact, self.settings.as_of)
+        # Read by both the thresholds and the labels: computed once, kept in the checkpoint folder.
+        return customers.customer_metrics(self.fact, self.settings.as_of).checkpoint()
 
     @cached_property
     def thresholds(self) -> DataFrame:
