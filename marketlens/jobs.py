@@ -349,3 +349,22 @@ def incremental_dimension_refresh(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.approx_top_products(_p(spark, folder).clean_sales)
+
+
+# Models --------------------------------------------------------------------
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from marketlens.plans import modeling
+    return modeling.customer_kmeans_segments(_p(spark, folder).dim)
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    from marketlens.plans import modeling
+    p = _p(spark, folder)
+    return modeling.churn_prediction(p.clean_sales, p.clean_customers, p.settings.as_of)
+
+
+def clv_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from marketlens.plans import modeling
+    p = _p(spark, folder)
+    return modeling.clv_forecast(p.clean_sales, p.clean_customers, p.settings.as_of)
