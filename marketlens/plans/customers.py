@@ -43,8 +43,11 @@ def customer_metrics(fact: DataFrame, as_of: dt.date = DEFAULT_SETTINGS.as_of) -
         exact_sum("gross_profit_local").cast("double").alias("total_profit"),
         exact_avg("net_revenue_local").cast("double").alias("avg_order_value"),
         F.min("order_date").alias("first_order_date"),
-        F.count_distinct("product_category").alias("categories_purchased"),
-        F.count_distinct("country").alias("countries_purchased_from"),
+        # Categories and countries have small domains, so their distinct sets stay tiny
+        # per customer; this leaves order_id as the only distinct aggregate, which Spark
+        # plans without expanding every fact row once per distinct column.
+        F.size(F.collect_set("product_category")).cast("bigint").alias("categories_purchased"),
+        F.size(F.collect_set("country")).cast("bigint").alias("countries_purchased_from"),
         F.mode("sales_channel", True).alias("preferred_channel"),
         F.mode("payment_method", True).alias("preferred_payment"),
     )
