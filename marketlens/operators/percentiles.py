@@ -8,7 +8,8 @@ Spark's ``percentile`` aggregate keeps every value of a group in one buffer.
 2. range-partition those pairs by (group, value) and take running weight sums
    inside each range partition;
 3. add the total weight of the earlier range partitions of the same group
-   (a table with one row per partition and group);
+   (a table with one row per partition and group); the running sums are
+   checkpointed so both uses read one materialised copy;
 4. pick the values at positions floor(p·(n−1)) and ceil(p·(n−1)) and
    interpolate linearly between them.
 
@@ -48,7 +49,9 @@ def exact_percentiles(df: DataFrame, value: str, probs: Mapping[str, float],
                    .withColumn("_part", F.spark_partition_id()))
     running = Window.partitionBy("_part", "_g").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    within = ranged.withColumn("_cum", F.sum("_w").over(running))
+    # Materialised once: both the partition totals and the final pick read it, and
+    # the partition ids it carries must be the same for both.
+    within = ranged.withColumn("_cum", F.sum("_w").over(running)).checkpoint()
 
     chunk_totals = within.groupBy("_part", "_g").agg(F.sum("_w").alias("_chunk"))
     earlier = Window.partitionBy("_g").orderBy("_part").rowsBetween(

@@ -166,7 +166,8 @@ def _with_region_counts(fact: DataFrame, quantiles: DataFrame) -> DataFrame:
 
 def order_value_percentiles_by_region(fact: DataFrame) -> DataFrame:
     """Exact interpolated quartiles and 90th percentile of order-line net revenue."""
-    return _with_region_counts(fact, exact_percentiles(fact, "net_revenue_local", QUARTILES, ["region"]))
+    values = fact.select("region", "net_revenue_local").checkpoint()
+    return _with_region_counts(values, exact_percentiles(values, "net_revenue_local", QUARTILES, ["region"]))
 
 
 def approx_order_value_quantiles_by_region(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -183,7 +184,8 @@ def utc_date(ts_col: str):
 def late_arriving_sales(staged: DataFrame, late_after_days: int = 7) -> DataFrame:
     rows = (staged.where(F.col("order_date").isNotNull())
             .select(month_start("order_date").alias("order_month"),
-                    F.datediff(utc_date("loaded_at"), F.col("order_date")).alias("lateness_days")))
+                    F.datediff(utc_date("loaded_at"), F.col("order_date")).alias("lateness_days"))
+            .checkpoint())
     agg = rows.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("lateness_days") > late_after_days).alias("late_rows"),
