@@ -7,6 +7,7 @@ Spark keeps never spans more than one layer.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,28 +42,37 @@ def land_raw(wh: Warehouse, sales: DataFrame, customers_raw: DataFrame, products
     wh.replace(products_raw, "raw", "PRODUCTS")
 
 
+def _write_together(wh: Warehouse, tables: list[tuple[DataFrame, str, str]]) -> list[DataFrame]:
+    """Write independent tables as concurrent Spark jobs, so small jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(wh.replace, df, layer, name) for df, layer, name in tables]
+        return [f.result() for f in futures]
+
+
 def refresh_warehouse(wh: Warehouse) -> DataFrame:
     """Rebuild the 13 derived tables from the stored raw layer; report their row counts."""
     s = wh.settings
     raw_sales, raw_customers, raw_products = (wh.read("raw", n) for _, n in RAW_TABLES)
 
-    st_sales = wh.replace(staging.stage_sales(raw_sales, s.run_ts), "staging", "SALES_ORDERS")
-    st_customers = wh.replace(staging.stage_customers(raw_customers, s.run_ts), "staging", "CUSTOMERS")
-    st_products = wh.replace(staging.stage_products(raw_products, s.run_ts), "staging", "PRODUCTS")
-
-    cl_sales = wh.replace(cleaning.clean_sales(st_sales, s.run_ts), "clean", "SALES_ORDERS")
-    cl_customers = wh.replace(cleaning.clean_customers(st_customers, s.as_of, s.run_ts),
-                              "clean", "CUSTOMERS")
-    cl_products = wh.replace(cleaning.clean_products(st_products, s.as_of, s.run_ts),
-                             "clean", "PRODUCTS")
+    st_sales, st_customers, st_products = _write_together(wh, [
+        (staging.stage_sales(raw_sales, s.run_ts), "staging", "SALES_ORDERS"),
+        (staging.stage_customers(raw_customers, s.run_ts), "staging", "CUSTOMERS"),
+        (staging.stage_products(raw_products, s.run_ts), "staging", "PRODUCTS"),
+    ])
+    cl_sales, cl_customers, cl_products = _write_together(wh, [
+        (cleaning.clean_sales(st_sales, s.run_ts), "clean", "SALES_ORDERS"),
+        (cleaning.clean_customers(st_customers, s.as_of, s.run_ts), "clean", "CUSTOMERS"),
+        (cleaning.clean_products(st_products, s.as_of, s.run_ts), "clean", "PRODUCTS"),
+    ])
 
     fact = wh.replace(fact_plan.fact_sales(cl_sales, cl_products, cl_customers, s.run_ts),
                       "analytics", "FACT_SALES")
     dim = wh.replace(customers.dim_customer_segments(fact, s), "analytics", "DIM_CUSTOMER_SEGMENTS")
 
-    for name, build in MARTS.items():
-        source = dim if name in ("mart_customer_segments", "mart_retention_metrics") else fact
-        wh.replace(build(source, s), "mart", name.upper())
+    _write_together(wh, [
+        (build(dim if name in ("mart_customer_segments", "mart_retention_metrics") else fact, s),
+         "mart", name.upper())
+        for name, build in MARTS.items()])
     wh.mark_run_complete()
     return table_counts(wh, DERIVED_TABLES).drop("present")
 
