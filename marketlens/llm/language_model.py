@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.batches import map_rows, stored
 
 WORD_SHARE, NGRAM_SHARE = 1e-6, 2e-5
+#: Rarer n-grams say more about chance than about language, however small the corpus.
+WORD_COUNT, NGRAM_COUNT = 2, 5
 
 #: The end of a text counts as a word, which no real word equals. It is also the context at the start.
 END = b""
@@ -204,12 +206,12 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = 3, id_col: st
     unigrams = _unigrams(counts)
 
     # At most 1 / share rows of each kind reach the driver.
-    common = counts.where(F.col("count") >= max(2, WORD_SHARE * unigrams.n)).where(F.col("word") != END)
+    common = counts.where(F.col("count") >= max(WORD_COUNT, WORD_SHARE * unigrams.n)).where(F.col("word") != END)
     rows = [(END, next((r["count"] for r in counts.where(F.col("word") == END).collect()), 0)),
             *sorted(((bytes(r["word"]), r["count"]) for r in common.collect()), key=lambda r: (-r[1], r[0]))]
     codes = {word: code for code, (word, _) in enumerate(rows)}
     grams = {(code,): n for code, (_, n) in enumerate(rows) if n}
-    least = max(2, NGRAM_SHARE * unigrams.n)
+    least = max(NGRAM_COUNT, NGRAM_SHARE * unigrams.n)
     frequent = {word: code for code, (word, n) in enumerate(rows) if n >= least}
     shorter = np.array(sorted({0, *frequent.values()}), dtype=np.int64)
     for n in range(2, order + 1):
