@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 from marketlens.llm.language_model import CODE_BITS, Unigrams, build_automaton, score_texts, words_of
@@ -28,8 +29,17 @@ def test_probabilities_after_each_context_add_up_to_one():
         assert math.isclose(total, 1, rel_tol=1e-9)
 
 
-def test_counts_base_and_gain_on_held_out_texts(documents, prose, odd, nothing):
-    rows = [(n, prose(n, 12)) for n in range(200)] + [(900, "entirely unseen words"), (901, None)]
+def chained(seed: int) -> str:
+    """Text in which each word allows only four next ones, so that context tells something."""
+    rng, word, words = random.Random(seed), 0, []
+    for _ in range(rng.randint(40, 160)):
+        word = (word * 7 + rng.choice((1, 2, 5, 11))) % 300
+        words.append(f"Word{word}")
+    return " ".join(words)
+
+
+def test_counts_base_and_gain_on_held_out_texts(documents, odd, nothing):
+    rows = [(n, chained(n)) for n in range(200)] + [(900, "entirely unseen words"), (901, None)]
     train = documents(rows[:150])
     found = {r["doc_id"]: r for r in score_texts(documents(rows), train).collect()}
     counts = Counter(w for _, t in rows[:150] for w in [*words_of(t), b""])
@@ -40,7 +50,7 @@ def test_counts_base_and_gain_on_held_out_texts(documents, prose, odd, nothing):
         assert math.isclose(row["base_score"], sum(math.log10((counts[w] + 1) / (n + len(counts) + 1)) for w in words))
         assert row["score"] < 0
     unseen = range(150, 200)
-    assert sum(found[d]["score"] for d in unseen) > sum(found[d]["base_score"] for d in unseen)
+    assert sum(found[d]["score"] for d in unseen) > 0.5 * sum(found[d]["base_score"] for d in unseen)
     assert score_texts(odd, train).count() == odd.count()
     assert {r["score"] for r in score_texts(odd, nothing).collect()} == {0.0}
     assert score_texts(nothing, train).count() == 0
