@@ -31,12 +31,12 @@ PART_WORDS = 64
 #: Words that a copy may be longer than its item on either side.
 SLACK = 8
 
-_PUNCTUATION = str.maketrans(dict.fromkeys(string.punctuation, " "))
+_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def word_codes(text: str) -> np.ndarray:
     """A number for each word, in lower case and without punctuation."""
-    words = text.lower().translate(_PUNCTUATION).encode().split()
+    words = text.lower().encode().translate(_SPACES).split()
     return np.fromiter(map(crc32, words), dtype=np.uint32, count=len(words))
 
 
