@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.batches import map_rows
+from marketlens.llm.batches import map_rows, stored
 
 _BREAK = re.compile(r"(?<=[.!?])\s+|\n+")
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
@@ -62,8 +62,10 @@ def repeated_spans(docs: DataFrame, run: int = 3, long_words: int = 40) -> DataF
         raise ValueError("runs of up to three sentences")
     spans = map_rows(docs.where("doc_id is not null and text is not null").select("doc_id", "text"),
                      "doc_id long, place int, h1 long, h2 long", rows_of)
-    first = spans.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-    return (spans.join(first.where("n > 1").drop("n"), ["h1", "h2"])
+    # Stored, so that the join's two sides are plain tables and Spark can split a span that very many texts share.
+    first = stored(spans.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "place")).alias("first"),
+                                                 F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-spans")
+    return (spans.join(first, ["h1", "h2"])
             .where(F.struct("doc_id", "place") != F.col("first")).select("doc_id", "place", "h1", "h2"))
 
 
