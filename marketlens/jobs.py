@@ -5,6 +5,9 @@ folder (``<folder>/<name>.parquet``), builds what it needs as DataFrames and
 returns its result. Jobs that maintain a table write it into the warehouse
 kept under the session's checkpoint folder (``spark.checkpoint.dir``) and
 return the table as written.
+
+``settings`` names the day that recency, age and tenure are measured to, and the
+time stamped on written rows.
 """
 
 from __future__ import annotations
@@ -13,43 +16,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import analysis, cleaning, cohorts, customers, quality, refresh, reports
 from marketlens.plans.pipeline import Pipeline
-from marketlens.settings import DEFAULT_SETTINGS
+from marketlens.settings import DEFAULT_SETTINGS, RunSettings
 from marketlens.sources.landing import land_customers, land_products, land_sales_orders, table_path
 from marketlens.sources.warehouse import Warehouse
 
 
-def _p(spark: SparkSession, folder: str) -> Pipeline:
-    return Pipeline.from_folder(spark, folder, DEFAULT_SETTINGS)
+def _p(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> Pipeline:
+    return Pipeline.from_folder(spark, folder, settings)
 
 
-def _wh(spark: SparkSession, folder: str) -> Warehouse:
-    return Warehouse.for_source(spark, folder, DEFAULT_SETTINGS)
+def _wh(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> Warehouse:
+    return Warehouse.for_source(spark, folder, settings)
 
 
 # Landing and staging -------------------------------------------------------
 
-def load_raw_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
+def load_raw_sales_orders(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     sales = land_sales_orders(spark, [table_path(folder, "sales_orders")])
-    return _wh(spark, folder).replace(sales, "raw", "SALES_ORDERS")
+    return _wh(spark, folder, settings).replace(sales, "raw", "SALES_ORDERS")
 
 
-def load_raw_customers(spark: SparkSession, folder: str) -> DataFrame:
+def load_raw_customers(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     landed = land_customers(spark.read.parquet(table_path(folder, "customers")))
-    return _wh(spark, folder).replace(landed, "raw", "CUSTOMERS")
+    return _wh(spark, folder, settings).replace(landed, "raw", "CUSTOMERS")
 
 
-def load_raw_products(spark: SparkSession, folder: str) -> DataFrame:
+def load_raw_products(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     landed = land_products(spark.read.parquet(table_path(folder, "products")))
-    return _wh(spark, folder).replace(landed, "raw", "PRODUCTS")
+    return _wh(spark, folder, settings).replace(landed, "raw", "PRODUCTS")
 
 
-def detect_header_rows(spark: SparkSession, folder: str) -> DataFrame:
-    p = _p(spark, folder)
+def detect_header_rows(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    p = _p(spark, folder, settings)
     return quality.detect_header_rows(p.sources.sales_orders, p.sources.customers, p.sources.products)
 
 
-def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
-    p = _p(spark, folder)
+def date_format_profile(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    p = _p(spark, folder, settings)
     return quality.date_format_profile([
         ("SALES_ORDERS", p.sources.sales_orders, "order_date"),
         ("CUSTOMERS", p.sources.customers, "date_of_birth"),
@@ -57,88 +60,89 @@ def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
     ])
 
 
-def stage_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).replace(_p(spark, folder).staged_sales, "staging", "SALES_ORDERS")
+def stage_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).staged_sales, "staging", "SALES_ORDERS")
 
 
-def stage_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).replace(_p(spark, folder).staged_customers, "staging", "CUSTOMERS")
+def stage_customers(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).staged_customers, "staging", "CUSTOMERS")
 
 
-def stage_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).replace(_p(spark, folder).staged_products, "staging", "PRODUCTS")
+def stage_products(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).staged_products, "staging", "PRODUCTS")
 
 
-def preview_table(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+def preview_table(spark: SparkSession, folder: str, n: int = 10,
+                  settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """A handful of staged sales rows, in no particular order."""
-    return _p(spark, folder).staged_sales.limit(n)
+    return _p(spark, folder, settings).staged_sales.limit(n)
 
 
 # Cleaning ------------------------------------------------------------------
 
-def audit_staged_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.audit_staged_sales(_p(spark, folder).staged_sales)
+def audit_staged_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return quality.audit_staged_sales(_p(spark, folder, settings).staged_sales)
 
 
-def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).replace(_p(spark, folder).clean_sales, "clean", "SALES_ORDERS")
+def clean_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).clean_sales, "clean", "SALES_ORDERS")
 
 
-def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).replace(_p(spark, folder).clean_customers, "clean", "CUSTOMERS")
+def clean_customers(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).clean_customers, "clean", "CUSTOMERS")
 
 
-def clean_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).replace(_p(spark, folder).clean_products, "clean", "PRODUCTS")
+def clean_products(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).clean_products, "clean", "PRODUCTS")
 
 
-def quarantine_rejected_sales(spark: SparkSession, folder: str) -> DataFrame:
-    rejected = cleaning.quarantine_rejected_sales(_p(spark, folder).staged_sales)
-    return _wh(spark, folder).replace(rejected, "clean", "REJECTED_SALES_ORDERS")
+def quarantine_rejected_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    rejected = cleaning.quarantine_rejected_sales(_p(spark, folder, settings).staged_sales)
+    return _wh(spark, folder, settings).replace(rejected, "clean", "REJECTED_SALES_ORDERS")
 
 
-def quarantine_rejected_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    p = _p(spark, folder)
+def quarantine_rejected_dimensions(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    p = _p(spark, folder, settings)
     rejected = cleaning.quarantine_rejected_dimensions(p.sources.customers, p.sources.products)
-    return _wh(spark, folder).replace(rejected, "clean", "REJECTED_DIMENSIONS")
+    return _wh(spark, folder, settings).replace(rejected, "clean", "REJECTED_DIMENSIONS")
 
 
-def verify_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.verify_clean_sales(_p(spark, folder).clean_sales)
+def verify_clean_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return quality.verify_clean_sales(_p(spark, folder, settings).clean_sales)
 
 
 # Analytics -----------------------------------------------------------------
 
-def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).replace(_p(spark, folder).fact, "analytics", "FACT_SALES")
+def fact_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).fact, "analytics", "FACT_SALES")
 
 
-def verify_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.verify_fact_sales(_p(spark, folder).fact)
+def verify_fact_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return quality.verify_fact_sales(_p(spark, folder, settings).fact)
 
 
-def customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).metrics
+def customer_metrics(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _p(spark, folder, settings).metrics
 
 
-def rfm_percentile_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).thresholds
+def rfm_percentile_thresholds(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _p(spark, folder, settings).thresholds
 
 
-def approx_rfm_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.approx_rfm_thresholds(_p(spark, folder).metrics)
+def approx_rfm_thresholds(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return customers.approx_rfm_thresholds(_p(spark, folder, settings).metrics)
 
 
-def dim_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).replace(_p(spark, folder).dim, "analytics", "DIM_CUSTOMER_SEGMENTS")
+def dim_customer_segments(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).dim, "analytics", "DIM_CUSTOMER_SEGMENTS")
 
 
-def verify_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.verify_customer_segments(_p(spark, folder).dim)
+def verify_customer_segments(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return quality.verify_customer_segments(_p(spark, folder, settings).dim)
 
 
-def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
-    p = _p(spark, folder)
+def duplicate_key_report(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    p = _p(spark, folder, settings)
     return quality.duplicate_key_report({
         "CLEAN_CUSTOMERS": (p.clean_customers, "customer_id"),
         "CLEAN_PRODUCTS": (p.clean_products, "product_id"),
@@ -146,178 +150,178 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
-def dimension_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    p = _p(spark, folder)
+def dimension_key_fanout(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    p = _p(spark, folder, settings)
     return quality.dimension_key_fanout(p.clean_sales, p.clean_customers, p.clean_products)
 
 
 # Marts ---------------------------------------------------------------------
 
-def _mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    p = _p(spark, folder)
+def _mart(spark: SparkSession, folder: str, name: str, settings: RunSettings) -> DataFrame:
+    p = _p(spark, folder, settings)
     source = p.dim if name in ("mart_customer_segments", "mart_retention_metrics") else p.fact
-    return _wh(spark, folder).replace(refresh.MARTS[name](source, p.settings), "mart", name.upper())
+    return _wh(spark, folder, settings).replace(refresh.MARTS[name](source, p.settings), "mart", name.upper())
 
 
-def mart_regional_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder, "mart_regional_performance")
+def mart_regional_performance(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _mart(spark, folder, "mart_regional_performance", settings)
 
 
-def mart_product_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder, "mart_product_performance")
+def mart_product_performance(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _mart(spark, folder, "mart_product_performance", settings)
 
 
-def mart_discount_impact(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder, "mart_discount_impact")
+def mart_discount_impact(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _mart(spark, folder, "mart_discount_impact", settings)
 
 
-def mart_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder, "mart_customer_segments")
+def mart_customer_segments(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _mart(spark, folder, "mart_customer_segments", settings)
 
 
-def mart_retention_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder, "mart_retention_metrics")
+def mart_retention_metrics(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _mart(spark, folder, "mart_retention_metrics", settings)
 
 
 # Reports -------------------------------------------------------------------
 
-def report_regions(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_regions(mart_regional_performance(spark, folder))
+def report_regions(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.report_regions(mart_regional_performance(spark, folder, settings))
 
 
-def report_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_categories(mart_product_performance(spark, folder))
+def report_categories(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.report_categories(mart_product_performance(spark, folder, settings))
 
 
-def report_discounts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_discounts(mart_discount_impact(spark, folder))
+def report_discounts(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.report_discounts(mart_discount_impact(spark, folder, settings))
 
 
-def report_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_segments(mart_customer_segments(spark, folder))
+def report_segments(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.report_segments(mart_customer_segments(spark, folder, settings))
 
 
-def report_churn(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_churn(mart_retention_metrics(spark, folder))
+def report_churn(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.report_churn(mart_retention_metrics(spark, folder, settings))
 
 
-def category_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.category_drivers(mart_product_performance(spark, folder))
+def category_drivers(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.category_drivers(mart_product_performance(spark, folder, settings))
 
 
-def segment_size_vs_value(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.segment_size_vs_value(mart_customer_segments(spark, folder))
+def segment_size_vs_value(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.segment_size_vs_value(mart_customer_segments(spark, folder, settings))
 
 
-def churn_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.churn_by_segment(mart_retention_metrics(spark, folder))
+def churn_by_segment(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.churn_by_segment(mart_retention_metrics(spark, folder, settings))
 
 
-def kpi_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.kpi_labels(report_regions(spark, folder))
+def kpi_labels(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.kpi_labels(report_regions(spark, folder, settings))
 
 
 # Analyses ------------------------------------------------------------------
 
-def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.headline_kpis(_p(spark, folder).fact)
+def headline_kpis(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.headline_kpis(_p(spark, folder, settings).fact)
 
 
-def sales_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.sales_by_period(_p(spark, folder).fact)
+def sales_by_period(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.sales_by_period(_p(spark, folder, settings).fact)
 
 
-def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.sales_by_weekday(_p(spark, folder).fact)
+def sales_by_weekday(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.sales_by_weekday(_p(spark, folder, settings).fact)
 
 
-def country_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.country_channel_performance(_p(spark, folder).fact)
+def country_channel_performance(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.country_channel_performance(_p(spark, folder, settings).fact)
 
 
-def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.payment_method_mix(_p(spark, folder).fact)
+def payment_method_mix(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.payment_method_mix(_p(spark, folder, settings).fact)
 
 
-def brand_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.brand_performance(_p(spark, folder).fact)
+def brand_performance(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.brand_performance(_p(spark, folder, settings).fact)
 
 
-def supplier_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.supplier_performance(_p(spark, folder).fact)
+def supplier_performance(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.supplier_performance(_p(spark, folder, settings).fact)
 
 
-def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.top_products_per_category(_p(spark, folder).fact)
+def top_products_per_category(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.top_products_per_category(_p(spark, folder, settings).fact)
 
 
-def currency_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.currency_exposure(_p(spark, folder).fact)
+def currency_exposure(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.currency_exposure(_p(spark, folder, settings).fact)
 
 
-def inactive_product_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.inactive_product_sales(_p(spark, folder).fact)
+def inactive_product_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.inactive_product_sales(_p(spark, folder, settings).fact)
 
 
-def discount_impact_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.discount_impact_by_region(_p(spark, folder).fact)
+def discount_impact_by_region(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.discount_impact_by_region(_p(spark, folder, settings).fact)
 
 
-def order_value_percentiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.order_value_percentiles_by_region(_p(spark, folder).fact)
+def order_value_percentiles_by_region(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.order_value_percentiles_by_region(_p(spark, folder, settings).fact)
 
 
-def approx_order_value_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.approx_order_value_quantiles_by_region(_p(spark, folder).fact)
+def approx_order_value_quantiles_by_region(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.approx_order_value_quantiles_by_region(_p(spark, folder, settings).fact)
 
 
-def approx_distinct_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.approx_distinct_customers_by_region(_p(spark, folder).clean_sales)
+def approx_distinct_customers_by_region(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.approx_distinct_customers_by_region(_p(spark, folder, settings).clean_sales)
 
 
-def late_arriving_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.late_arriving_sales(_p(spark, folder).staged_sales)
+def late_arriving_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.late_arriving_sales(_p(spark, folder, settings).staged_sales)
 
 
-def top_customers_by_value(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.top_customers_by_value(_p(spark, folder).dim)
+def top_customers_by_value(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.top_customers_by_value(_p(spark, folder, settings).dim)
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_retention(_p(spark, folder).fact)
+def cohort_retention(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return cohorts.cohort_retention(_p(spark, folder, settings).fact)
 
 
-def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.new_vs_returning_revenue(_p(spark, folder).fact)
+def new_vs_returning_revenue(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return cohorts.new_vs_returning_revenue(_p(spark, folder, settings).fact)
 
 
-def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.segment_migration(_p(spark, folder).fact)
+def segment_migration(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return cohorts.segment_migration(_p(spark, folder, settings).fact)
 
 
 # Warehouse -----------------------------------------------------------------
 
-def _landed_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    wh = _wh(spark, folder)
-    load_raw_sales_orders(spark, folder)
-    load_raw_customers(spark, folder)
-    load_raw_products(spark, folder)
+def _landed_warehouse(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> Warehouse:
+    wh = _wh(spark, folder, settings)
+    load_raw_sales_orders(spark, folder, settings)
+    load_raw_customers(spark, folder, settings)
+    load_raw_products(spark, folder, settings)
     return wh
 
 
-def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.refresh_warehouse(_landed_warehouse(spark, folder))
+def refresh_warehouse(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return refresh.refresh_warehouse(_landed_warehouse(spark, folder, settings))
 
 
-def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _landed_warehouse(spark, folder)
+def layer_row_counts(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    wh = _landed_warehouse(spark, folder, settings)
     if not wh.run_complete():
         refresh.refresh_warehouse(wh)
     return refresh.layer_row_counts(wh)
 
 
-def export_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _landed_warehouse(spark, folder)
+def export_mart_csv(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    wh = _landed_warehouse(spark, folder, settings)
     if not wh.run_complete():
         refresh.refresh_warehouse(wh)
     return refresh.export_mart_csv(wh)
@@ -326,45 +330,45 @@ def export_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 # Incremental ---------------------------------------------------------------
 
-def _incremental_root(spark: SparkSession, folder: str, kind: str) -> str:
-    return f"{_wh(spark, folder).root}/incremental/{kind}"
+def _incremental_root(spark: SparkSession, folder: str, kind: str, settings: RunSettings) -> str:
+    return f"{_wh(spark, folder, settings).root}/incremental/{kind}"
 
 
-def merge_sales_increment(spark: SparkSession, folder: str) -> DataFrame:
+def merge_sales_increment(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Merge every landed day not merged yet into the clean table; return the table."""
     from marketlens.plans.incremental import IncrementalSales
-    inc = IncrementalSales(spark, _incremental_root(spark, folder, "clean_sales"), DEFAULT_SETTINGS)
-    for _ in inc.catch_up(_p(spark, folder).staged_sales):
+    inc = IncrementalSales(spark, _incremental_root(spark, folder, "clean_sales", settings), settings)
+    for _ in inc.catch_up(_p(spark, folder, settings).staged_sales):
         pass
     return inc.clean_table()
 
 
-def incremental_dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_dimension_refresh(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Refresh the customer dimension after each merged sales step; return the latest one."""
     from marketlens.plans.incremental import IncrementalDimension
-    p = _p(spark, folder)
-    inc = IncrementalDimension(spark, _incremental_root(spark, folder, "customer_dimension"), p.settings)
+    p = _p(spark, folder, settings)
+    inc = IncrementalDimension(spark, _incremental_root(spark, folder, "customer_dimension", settings), p.settings)
     return inc.refresh(p.staged_sales, p.clean_products, p.clean_customers)
 
 
-def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.approx_top_products(_p(spark, folder).clean_sales)
+def approx_top_products(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return analysis.approx_top_products(_p(spark, folder, settings).clean_sales)
 
 
 # Models --------------------------------------------------------------------
 
-def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+def customer_kmeans_segments(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     from marketlens.plans import modeling
-    return modeling.customer_kmeans_segments(_p(spark, folder).dim)
+    return modeling.customer_kmeans_segments(_p(spark, folder, settings).dim)
 
 
-def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def churn_prediction(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     from marketlens.plans import modeling
-    p = _p(spark, folder)
+    p = _p(spark, folder, settings)
     return modeling.churn_prediction(p.clean_sales, p.clean_customers, p.settings.as_of)
 
 
-def clv_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def clv_forecast(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     from marketlens.plans import modeling
-    p = _p(spark, folder)
+    p = _p(spark, folder, settings)
     return modeling.clv_forecast(p.clean_sales, p.clean_customers, p.settings.as_of)

@@ -77,7 +77,8 @@ class IncrementalSales:
         self.settings = settings
 
     def _step_name(self, days: Sequence[dt.date]) -> str:
-        return f"{days[0].isoformat()}_{days[-1].isoformat()}"
+        """Numbered, so that steps sort by age and a day applied again gets a folder of its own."""
+        return f"{len(self.applied_steps()):06d}_{days[0].isoformat()}_{days[-1].isoformat()}"
 
     def applied_steps(self) -> list[str]:
         return sorted(n for n in storage.list_names(self.spark, f"{self.root}/_applied") if not n.startswith("."))
@@ -100,11 +101,13 @@ class IncrementalSales:
         return self._read_steps("seen", self.applied_steps())
 
     def apply(self, staged: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-        """Merge the rows landed on ``days`` (all after the applied ones); returns new clean rows."""
+        """Merge the rows landed on ``days`` (none before the applied ones); returns new clean rows."""
         step = self._step_name(days)
         lo, hi = min(days), max(days)
         day = utc_date("loaded_at")
-        batch = staged.where(day.between(F.lit(lo), F.lit(hi)) & day.isin(list(days)))
+        first = dt.datetime.combine(lo, dt.time(), dt.timezone.utc)
+        end = dt.datetime.combine(hi, dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+        batch = staged.where(F.col("loaded_at").between(F.lit(first), F.lit(end)) & day.isin(list(days)))
         clean, ids = merge_batch(batch, self.seen_ids(), self.settings.run_ts)
         clean.write.mode("overwrite").parquet(f"{self.root}/clean/step={step}")
         ids.write.mode("overwrite").parquet(f"{self.root}/seen/step={step}")
@@ -113,9 +116,12 @@ class IncrementalSales:
         return self.spark.read.parquet(f"{self.root}/clean/step={step}")
 
     def catch_up(self, staged: DataFrame, days_per_step: int = 366):
-        """Apply every landing day not applied yet, oldest first; yields each step's new rows."""
+        """Apply every landing day not applied yet, oldest first; yields each step's new rows.
+
+        The last applied day is applied again: rows may have landed since. Orders seen before don't change.
+        """
         done = self.applied_days()
-        pending = [d for d in batch_days(staged) if d not in done]
+        pending = [d for d in batch_days(staged) if d not in done or d == max(done)]
         for days in group_days(pending, days_per_step):
             yield self.apply(staged, days)
 

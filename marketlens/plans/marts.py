@@ -41,7 +41,7 @@ def mart_regional_performance(fact: DataFrame, settings: RunSettings = DEFAULT_S
         exact_sum("gross_profit_local").alias("_profit"),
         F.avg("profit_margin_pct").alias("_margin"),
         exact_avg("net_revenue_local").alias("_aov"),
-        F.avg("discount_pct").alias("_disc_rate"),
+        F.avg(F.col("discount_pct").cast("decimal(20,8)")).alias("_disc_rate"),
     )
     return agg.select(
         "region", "total_orders", "unique_customers", "unique_products_sold",
@@ -95,7 +95,7 @@ def mart_discount_impact(fact: DataFrame, settings: RunSettings = DEFAULT_SETTIN
         exact_sum("net_revenue_local").alias("_net"),
         exact_sum("gross_profit_local").alias("_profit"),
         F.avg("profit_margin_pct").alias("_margin"),
-        F.avg("discount_pct").alias("_disc_rate"),
+        F.avg(F.col("discount_pct").cast("decimal(20,8)")).alias("_disc_rate"),
         exact_avg("net_revenue_local").alias("_aov"),
         F.sum("quantity").cast("bigint").alias("total_units_sold"),
     )

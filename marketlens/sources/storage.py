@@ -40,6 +40,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [str(st.getPath().getName()) for st in fs.listStatus(hpath)]
 
 
+def contents(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every file at or below a path, in order."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()}|{status.getLen()}|{status.getModificationTime()}")
+    return sorted(found)
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):

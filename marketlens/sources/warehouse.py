@@ -2,27 +2,30 @@
 
 Each table of a run is written whole to its own folder,
 ``<root>/<layer>/<table>/run=<token>``, where the token is derived from the
-run's ``as_of`` and ``run_ts``. Spark's output committer writes ``_SUCCESS``
+run's ``as_of`` and ``run_ts`` and from the delivered files, so a new delivery
+starts a new run. Spark's output committer writes ``_SUCCESS``
 only after every file is in place, and readers open a table only once that
 marker exists, so nobody reads a half-written table. Re-running with the same
-settings targets the same folders: finished tables are kept and unfinished
+settings and files targets the same folders: finished tables are kept and unfinished
 ones are written again, so a stopped refresh converges to the same tables.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.settings import DEFAULT_SETTINGS, RunSettings
 from marketlens.sources import storage
+from marketlens.sources.landing import SOURCE_TABLES, table_path
 
 LAYERS = ("raw", "staging", "clean", "analytics", "mart")
 
 
-def run_token(settings: RunSettings) -> str:
-    text = f"{settings.as_of.isoformat()}|{settings.run_ts.isoformat()}"
+def run_token(settings: RunSettings, delivered: Iterable[str] = ()) -> str:
+    text = "|".join([settings.as_of.isoformat(), settings.run_ts.isoformat(), *delivered])
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
@@ -30,11 +33,11 @@ class Warehouse:
     """Folder-per-table storage for one run of the warehouse."""
 
     def __init__(self, spark: SparkSession, root: str, settings: RunSettings = DEFAULT_SETTINGS,
-                 resume: bool = True):
+                 resume: bool = True, delivered: Iterable[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.settings = settings
-        self.token = run_token(settings)
+        self.token = run_token(settings, delivered)
         self.resume = resume
 
     @classmethod
@@ -42,7 +45,10 @@ class Warehouse:
                    settings: RunSettings = DEFAULT_SETTINGS) -> "Warehouse":
         """A warehouse under the session's checkpoint folder, one per source folder."""
         tag = hashlib.sha1(source_folder.rstrip("/").encode()).hexdigest()[:12]
-        return cls(spark, f"{storage.checkpoint_root(spark)}/marketlens-warehouse/{tag}", settings)
+        delivered = [f"{name}:{file}" for name in SOURCE_TABLES
+                     for file in storage.contents(spark, table_path(source_folder, name))]
+        return cls(spark, f"{storage.checkpoint_root(spark)}/marketlens-warehouse/{tag}", settings,
+                   delivered=delivered)
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name.lower()}/run={self.token}"

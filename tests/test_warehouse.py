@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens import jobs
 from marketlens.plans.quality import detect_header_rows
 from marketlens.schemas import RAW_CUSTOMERS
+from marketlens.settings import DEFAULT_SETTINGS
 from marketlens.sources.landing import read_csv_declared, read_csv_inferred
 
 
@@ -57,3 +59,30 @@ def test_csv_header_kept_out_of_declared_read(spark):
     assert {r["table_name"]: r["header_rows"] for r in found}["CUSTOMERS"] == 1
     inferred = read_csv_inferred(spark, path)
     assert inferred.columns[0] == "customer_id"
+
+
+def test_tables_follow_new_deliveries(spark, small_folder, tmp_path):
+    folder = str(tmp_path)
+    for name in ("customers", "products"):
+        spark.read.parquet(f"{small_folder}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    sales = spark.read.parquet(f"{small_folder}/sales_orders.parquet")
+    # The first delivery stops in the middle of a landing day.
+    stop = sales.select(F.timestamp_seconds(F.percentile(F.unix_seconds("loaded_at"), 0.5)).alias("stop")).first()["stop"]
+    sales.where(F.col("loaded_at") <= stop).write.parquet(f"{folder}/sales_orders.parquet")
+    half = jobs.clean_sales(spark, folder).count()
+    merged = jobs.merge_sales_increment(spark, folder).count()
+    assert merged == half
+    sales.where(F.col("loaded_at") > stop).write.mode("append").parquet(f"{folder}/sales_orders.parquet")
+    whole = jobs.clean_sales(spark, small_folder).count()
+    assert half < whole
+    assert jobs.clean_sales(spark, folder).count() == whole
+    assert jobs.merge_sales_increment(spark, folder).count() == whole
+    assert jobs.mart_regional_performance(spark, folder).collect() == jobs.mart_regional_performance(spark, small_folder).collect()
+
+
+def test_recency_is_measured_to_the_given_day(spark, small_folder):
+    later = DEFAULT_SETTINGS.with_as_of(DEFAULT_SETTINGS.as_of + dt.timedelta(days=100))
+    now = {r["customer_id"]: r["days_since_last_order"] for r in jobs.customer_metrics(spark, small_folder).collect()}
+    then = {r["customer_id"]: r["days_since_last_order"] for r in jobs.customer_metrics(spark, small_folder, later).collect()}
+    assert then == {c: None if d is None else d + 100 for c, d in now.items()}
+
