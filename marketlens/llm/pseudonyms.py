@@ -23,7 +23,8 @@ FORMATS = {
     "address": _EDGE + r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w-]|\.\d)",
     "date": _EDGE + r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])",
     "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)",
-    "number": r"(?<!\d)\d(?:[ -]?\d){11,17}(?![ -]?\d)",
+    # Long numbers anywhere, in fours or in one piece; shorter ones only as words of their own.
+    "number": r"(?<!\d)(?:\d{12,19}|\d{4}(?:[ -]\d{4}){2}(?:[ -]\d{1,4}){0,2})(?!\d)|(?<!\w)\d{9,11}(?!\w)",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in FORMATS.values())
 

@@ -24,6 +24,12 @@ def test_dates_and_addresses_are_permuted(spark):
     assert len(found) == 3000 and all(re.fullmatch(FORMATS["address"], x) for x in found)
 
 
+def test_neighbouring_numbers_are_replaced_one_by_one(documents):
+    text = "7536784127813050 48451681144 and f3ef4d6b275512345678 in 2024 for 12345678"
+    found = pseudonymize(documents([(1, text)]), "k", found_col="found").first()
+    assert found["found"] == 3 and re.fullmatch(r"\d{16} \d{11} and f3ef4d6b\d{12} in 2024 for 12345678", found["text"])
+
+
 def test_values_keep_format_and_stay_linked(documents, odd, nothing):
     text = ("Call +1 (017) 555-7713, pay 4539 1488 0343 6467 or 1234567890123456, mail Ann.Lee@mail.example.com, "
             "from 10.1.2.3 on 2024-02-29, not 2023-02-30. Version 1.2 has 300 pages.")
