@@ -14,15 +14,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import analysis, cleaning, cohorts, customers, quality, refresh, reports
+from marketlens.plans import (
+    analysis, attribution, cleaning, cohorts, currency, customers, history, quality, refresh, reports)
 from marketlens.plans.pipeline import Pipeline
+from marketlens.schemas import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES_ORDERS
 from marketlens.settings import DEFAULT_SETTINGS, RunSettings
+from marketlens.sources import deliveries
 from marketlens.sources.landing import land_customers, land_products, land_sales_orders, table_path
 from marketlens.sources.warehouse import Warehouse
 
 
 def _p(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> Pipeline:
-    return Pipeline.from_folder(spark, folder, settings)
+    return Pipeline.from_folder(spark, folder, settings, _wh(spark, folder, settings))
 
 
 def _wh(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> Warehouse:
@@ -46,6 +49,22 @@ def load_raw_products(spark: SparkSession, folder: str, settings: RunSettings =
     return _wh(spark, folder, settings).replace(landed, "raw", "PRODUCTS")
 
 
+def load_csv_deliveries(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Land the CSV files below ``<folder>/sales_orders``, ``customers`` and ``products``; return the sales.
+
+    Files with wrong columns are left out and listed, with the reason, in the raw table of refused files.
+    """
+    wh = _wh(spark, folder, settings)
+    refused = []
+    for name, schema, land in [("customers", RAW_CUSTOMERS, land_customers), ("products", RAW_PRODUCTS, land_products),
+                               ("sales_orders", RAW_SALES_ORDERS, lambda sales: sales)]:
+        files = deliveries.sort_files(spark, f"{folder.rstrip('/')}/{name}", schema)
+        landed = wh.replace(land(deliveries.read_files(spark, files, schema)), "raw", name.upper())
+        refused += [(name.upper(), file, reason) for file, reason in files.refused]
+    wh.replace(spark.createDataFrame(refused, "table_name string, file string, reason string"), "raw", "REFUSED_FILES")
+    return landed
+
+
 def detect_header_rows(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     p = _p(spark, folder, settings)
     return quality.detect_header_rows(p.sources.sales_orders, p.sources.customers, p.sources.products)
@@ -85,7 +104,7 @@ def audit_staged_sales(spark: SparkSession, folder: str, settings: RunSettings =
 
 
 def clean_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).clean_sales, "clean", "SALES_ORDERS")
+    return _p(spark, folder, settings).clean_sales
 
 
 def clean_customers(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -114,7 +133,7 @@ def verify_clean_sales(spark: SparkSession, folder: str, settings: RunSettings =
 # Analytics -----------------------------------------------------------------
 
 def fact_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).fact, "analytics", "FACT_SALES")
+    return _p(spark, folder, settings).fact
 
 
 def verify_fact_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -295,6 +314,35 @@ def new_vs_returning_revenue(spark: SparkSession, folder: str, settings: RunSett
     return cohorts.new_vs_returning_revenue(_p(spark, folder, settings).fact)
 
 
+def customer_reorder_rhythm(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return history.customer_reorder_rhythm(_p(spark, folder, settings).clean_sales, settings.as_of)
+
+
+def customer_segment_history(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return history.customer_segment_history(_p(spark, folder, settings).fact, settings)
+
+
+def orphan_sales_keys(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    p = _p(spark, folder, settings)
+    return attribution.orphan_sales_keys(p.clean_sales, p.clean_customers, p.clean_products)
+
+
+def _rates(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "exchange_rates"))
+
+
+def sales_in_usd(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Clean sales in US dollars; sales without a rate are counted per currency in a table beside it."""
+    wh, sales = _wh(spark, folder, settings), _p(spark, folder, settings).clean_sales
+    converted = wh.replace(currency.sales_in_usd(sales, _rates(spark, folder)), "analytics", "SALES_IN_USD")
+    wh.replace(currency.sales_without_rate(converted), "analytics", "SALES_WITHOUT_RATE")
+    return converted
+
+
+def constant_currency_growth(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return currency.constant_currency_growth(_p(spark, folder, settings).clean_sales, _rates(spark, folder))
+
+
 def segment_migration(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     return cohorts.segment_migration(_p(spark, folder, settings).fact)
 
@@ -314,10 +362,8 @@ def refresh_warehouse(spark: SparkSession, folder: str, settings: RunSettings =
 
 
 def layer_row_counts(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    wh = _landed_warehouse(spark, folder, settings)
-    if not wh.run_complete():
-        refresh.refresh_warehouse(wh)
-    return refresh.layer_row_counts(wh)
+    """Which tables the last refresh left and how many rows each has; only reads."""
+    return refresh.layer_row_counts(_wh(spark, folder, settings))
 
 
 def export_mart_csv(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -327,7 +373,6 @@ def export_mart_csv(spark: SparkSession, folder: str, settings: RunSettings = DE
     return refresh.export_mart_csv(wh)
 
 
-
 # Incremental ---------------------------------------------------------------
 
 def _incremental_root(spark: SparkSession, folder: str, kind: str, settings: RunSettings) -> str:
@@ -368,6 +413,11 @@ def churn_prediction(spark: SparkSession, folder: str, settings: RunSettings = D
     return modeling.churn_prediction(p.clean_sales, p.clean_customers, p.settings.as_of)
 
 
+def demand_forecast(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    from marketlens.plans import forecasting
+    return forecasting.demand_forecast(_p(spark, folder, settings).clean_sales, settings.as_of)
+
+
 def clv_forecast(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     from marketlens.plans import modeling
     p = _p(spark, folder, settings)

@@ -1,9 +1,9 @@
 """Customer dimension: per-customer RFM metrics, global thresholds and labels.
 
-``customer_metrics`` is one ``groupBy('customer_id')``. Every aggregate in it
-(max, min, sum, distinct count, mode) is computed partially on the map side,
-so the reseller account with a tenth of all sales rows is pre-aggregated in
-each task before the shuffle rather than gathered into one task.
+``customer_metrics`` adds up the fact in each task before anything is shuffled by
+customer, so a reseller with a tenth of all sales rows is never gathered into one
+task. That needs a stored fact: read straight from its joins, the fact is already
+shuffled by customer.
 
 The thresholds are exact continuous percentiles over all customer rows,
 computed with the distributed rank of ``operators.percentiles``; the three
@@ -28,8 +28,36 @@ from marketlens.settings import DEFAULT_SETTINGS, RunSettings
 THRESHOLD_COLUMNS = ["revenue_p33", "revenue_p67", "orders_p33", "orders_p67", "recency_median"]
 
 
+def customer_habits(fact: DataFrame) -> DataFrame:
+    """Per customer: orders, categories and countries bought, and the channel and payment used most.
+
+    Fact rows are first counted per customer and value, which spreads even the largest customer's
+    rows over all tasks. Ties go to the value that sorts first; NULL values don't count.
+    """
+    kinds = {"order": "order_id", "category": "product_category", "country": "country",
+             "channel": "sales_channel", "payment": "payment_method"}
+    values = fact.select("customer_id", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value")) for kind, column in kinds.items()
+    ])).alias("v")).select("customer_id", "v.*").where("value is not null")
+    counted = values.groupBy("customer_id", "kind", "value").count()
+
+    def distinct(kind: str) -> Column:
+        return F.count_if(F.col("kind") == kind)
+
+    def commonest(kind: str) -> Column:
+        return F.min(F.when(F.col("kind") == kind, F.struct(-F.col("count"), "value")))["value"]
+
+    return counted.groupBy(F.col("customer_id").alias("habit_id")).agg(
+        distinct("order").alias("total_orders"),
+        distinct("category").alias("categories_purchased"),
+        distinct("country").alias("countries_purchased_from"),
+        commonest("channel").alias("preferred_channel"),
+        commonest("payment").alias("preferred_payment"),
+    )
+
+
 def customer_metrics(fact: DataFrame, as_of: dt.date = DEFAULT_SETTINGS.as_of) -> DataFrame:
-    agg = fact.groupBy("customer_id").agg(
+    totals = fact.groupBy("customer_id").agg(
         F.max("customer_name").alias("customer_name"),
         F.max("email").alias("email"),
         F.max("gender").alias("gender"),
@@ -38,20 +66,14 @@ def customer_metrics(fact: DataFrame, as_of: dt.date = DEFAULT_SETTINGS.as_of) -
         F.max("customer_city").alias("primary_city"),
         F.max("days_as_customer").alias("days_as_customer"),
         F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_id").alias("total_orders"),
         exact_sum("net_revenue_local").cast("double").alias("total_revenue"),
         exact_sum("gross_profit_local").cast("double").alias("total_profit"),
         exact_avg("net_revenue_local").cast("double").alias("avg_order_value"),
         F.min("order_date").alias("first_order_date"),
-        # Categories and countries have small domains, so their distinct sets stay tiny
-        # per customer; this leaves order_id as the only distinct aggregate, which Spark
-        # plans without expanding every fact row once per distinct column.
-        F.size(F.collect_set("product_category")).cast("bigint").alias("categories_purchased"),
-        F.size(F.collect_set("country")).cast("bigint").alias("countries_purchased_from"),
-        F.mode("sales_channel", True).alias("preferred_channel"),
-        F.mode("payment_method", True).alias("preferred_payment"),
     )
-    return agg.select(
+    habits = customer_habits(fact)
+    counts = ["total_orders", "categories_purchased", "countries_purchased_from"]
+    return totals.join(habits, totals["customer_id"].eqNullSafe(habits["habit_id"]), "left").fillna(0, counts).select(
         "customer_id", "customer_name", "email", "gender", "age", "primary_country",
         "primary_city", "days_as_customer", "last_order_date",
         elapsed_days("last_order_date", as_of).alias("days_since_last_order"),

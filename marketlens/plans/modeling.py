@@ -8,8 +8,10 @@ then score the present window, so no feature ever sees the period it predicts.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline as MLPipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -48,42 +50,37 @@ def _sq_distance(centroid: list[float]) -> Column:
     return sum(((F.col(f) - F.lit(c)) ** 2 for f, c in zip(RFM_FEATURES, centroid)), F.lit(0.0))
 
 
-def _nearest(centroids: list[list[float]]) -> Column:
-    dists = [_sq_distance(c) for c in centroids]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    expr = None
-    for i, d in enumerate(dists):
-        expr = F.when(d == best, F.lit(i)) if expr is None else expr.when(d == best, F.lit(i))
-    return expr
+def _nearest(centroids: dict[int, list[float]]) -> Column:
+    """The cluster with the nearest centroid; the lowest number where several are as near."""
+    return F.array_min(F.array(*[
+        F.struct(_sq_distance(c).alias("distance"), F.lit(i).alias("cluster")) for i, c in sorted(centroids.items())
+    ]))["cluster"]
 
 
-def _centroids(assigned: DataFrame, k: int) -> list[list[float]]:
-    """Mean feature vector of each cluster: k small rows brought to the driver."""
+def _centroids(assigned: DataFrame) -> dict[int, list[float]]:
+    """Mean feature vector of each cluster that has customers: a few small rows brought to the driver."""
     rows = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in RFM_FEATURES]).collect()
-    by_id = {r["cluster"]: [r[f] for f in RFM_FEATURES] for r in rows}
-    return [by_id[i] for i in sorted(by_id)]
+    return {r["cluster"]: [r[f] for f in RFM_FEATURES] for r in rows}
 
 
-def customer_kmeans_segments(dim: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 30) -> DataFrame:
-    """Four RFM clusters: Spark ML k-means, then Lloyd rounds until no customer moves."""
+def customer_kmeans_segments(dim: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 200) -> DataFrame:
+    """Four RFM clusters: Spark ML k-means, then Lloyd rounds until no customer moves.
+
+    Fails if customers still move after ``max_rounds``. A cluster that loses all customers stays empty.
+    """
     features = rfm_features(dim).checkpoint()
     vectors = VectorAssembler(inputCols=RFM_FEATURES, outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features").fit(vectors)
     assigned = model.transform(vectors).select("customer_id", *RFM_FEATURES,
-                                               F.col("prediction").cast("int").alias("cluster"))
-    assigned = assigned.checkpoint()
+                                               F.col("prediction").cast("int").alias("cluster")).checkpoint()
     for _ in range(max_rounds):
-        centroids = _centroids(assigned, k)
-        moved = assigned.withColumn("_next", _nearest(centroids))
-        if moved.where(F.col("_next") != F.col("cluster")).isEmpty():
-            break
-        assigned = moved.select("customer_id", *RFM_FEATURES, F.col("_next").alias("cluster")).checkpoint()
-    centroids = _centroids(assigned, k)
-    own = None
-    for i, c in enumerate(centroids):
-        own = (F.when(F.col("cluster") == i, _sq_distance(c)) if own is None
-               else own.when(F.col("cluster") == i, _sq_distance(c)))
-    return assigned.select("customer_id", "cluster", F.sqrt(own).alias("distance"))
+        centroids = _centroids(assigned)
+        moved = assigned.withColumn("next", _nearest(centroids))
+        if moved.where("next != cluster").isEmpty():
+            own = F.coalesce(*[F.when(F.col("cluster") == i, _sq_distance(c)) for i, c in centroids.items()])
+            return assigned.select("customer_id", "cluster", F.sqrt(own).alias("distance"))
+        assigned = moved.select("customer_id", *RFM_FEATURES, F.col("next").alias("cluster")).checkpoint()
+    raise RuntimeError(f"customers still change clusters after {max_rounds} rounds")
 
 
 # Windows of purchase history ------------------------------------------------------
@@ -154,21 +151,40 @@ def churn_prediction(clean_sales: DataFrame, clean_customers: DataFrame,
                          vector_to_array("probability")[1].alias("churn_probability"))
 
 
+def _revenue_trees(train: DataFrame) -> PipelineModel:
+    """Boosted trees with absolute-error loss, which predict the median outcome."""
+    return MLPipeline(stages=[
+        VectorAssembler(inputCols=HISTORY_FEATURES + ["revenue_180", "revenue_365"], outputCol="features"),
+        GBTRegressor(featuresCol="features", labelCol="future_revenue", lossType="absolute",
+                     maxIter=100, stepSize=0.2, maxDepth=6, seed=11),
+    ]).fit(train)
+
+
 def clv_forecast(clean_sales: DataFrame, clean_customers: DataFrame,
                  as_of: dt.date = DEFAULT_SETTINGS.as_of, horizon: int = 180) -> DataFrame:
     """Net revenue expected in the ``horizon`` days after the cutoff (as_of − horizon).
 
-    Gradient-boosted trees with absolute-error loss predict the median outcome,
-    which is what a mean-absolute-error target rewards.
+    Trees are tried on the last period before the cutoff. Unless they clearly beat repeating each
+    customer's last revenue there (by two standard errors), that simpler forecast is used. With few
+    customers a better result of the trees is mostly chance.
     """
     cutoff = as_of - dt.timedelta(days=horizon)
-    train = _labelled(clean_sales, clean_customers, cutoff - dt.timedelta(days=horizon), horizon)
-    assembler = VectorAssembler(inputCols=HISTORY_FEATURES + ["revenue_180", "revenue_365"],
-                                outputCol="features")
-    model = MLPipeline(stages=[
-        assembler,
-        GBTRegressor(featuresCol="features", labelCol="future_revenue", lossType="absolute",
-                     maxIter=100, stepSize=0.2, maxDepth=6, seed=11),
-    ]).fit(train)
-    scored = model.transform(history_features(clean_sales, clean_customers, cutoff))
-    return scored.select("customer_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_revenue"))
+    earlier = cutoff - dt.timedelta(days=horizon)
+    latest = _labelled(clean_sales, clean_customers, earlier, horizon).checkpoint()
+    trial = _labelled(clean_sales, clean_customers, earlier - dt.timedelta(days=horizon), horizon).checkpoint()
+    present = history_features(clean_sales, clean_customers, cutoff)
+    repeated = window_outcome(clean_sales, earlier, cutoff).select(
+        "customer_id", F.col("future_revenue").alias("last_revenue"))
+    naive = present.join(repeated, "customer_id", "left").select(
+        "customer_id", F.greatest(F.coalesce("last_revenue", F.lit(0.0)), F.lit(0.0)).alias("predicted_revenue"))
+    if trial.isEmpty():
+        return naive
+    before = trial.select("customer_id", F.col("future_revenue").alias("last_revenue"))
+    tried = _revenue_trees(trial).transform(latest).join(before, "customer_id", "left").fillna(0.0, ["last_revenue"])
+    gain = (F.abs(F.col("last_revenue") - F.col("future_revenue"))
+            - F.abs(F.greatest("prediction", F.lit(0.0)) - F.col("future_revenue")))
+    mean, spread, n = tried.agg(F.avg(gain), F.stddev(gain), F.count("*")).first()
+    if n < 2 or mean <= 2 * spread / math.sqrt(n):
+        return naive
+    return _revenue_trees(latest).transform(present).select(
+        "customer_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_revenue"))

@@ -1,8 +1,9 @@
 """The layers of one run, built lazily from the three delivered tables.
 
-``Pipeline`` only composes DataFrames; nothing runs until a caller writes or
-collects a result. ``refresh`` in ``plans.refresh`` writes each layer and
-reads it back, which also cuts the lineage between layers.
+``Pipeline`` composes DataFrames; little runs until a caller writes or collects a
+result. Given a warehouse, it stores clean sales and the fact there and reads them
+back, so that everything built on them starts from a table and not from the raw
+files. ``refresh`` in ``plans.refresh`` writes every layer.
 """
 
 from __future__ import annotations
@@ -17,19 +18,26 @@ from marketlens.schemas import RAW_SALES_ORDERS
 from marketlens.settings import DEFAULT_SETTINGS, RunSettings
 from marketlens.sources.landing import (SourceTables, land_customers, land_products,
                                         land_sales_orders, read_sources, table_path)
+from marketlens.sources.warehouse import Warehouse
 
 
 class Pipeline:
-    def __init__(self, sources: SourceTables, settings: RunSettings = DEFAULT_SETTINGS):
+    def __init__(self, sources: SourceTables, settings: RunSettings = DEFAULT_SETTINGS,
+                 warehouse: Warehouse | None = None):
         self.sources = sources
         self.settings = settings
+        self.warehouse = warehouse
+
+    def _stored(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        return self.warehouse.replace(df, layer, name) if self.warehouse else df
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str,
-                    settings: RunSettings = DEFAULT_SETTINGS) -> "Pipeline":
+                    settings: RunSettings = DEFAULT_SETTINGS,
+                    warehouse: Warehouse | None = None) -> "Pipeline":
         src = read_sources(spark, folder)
         sales = land_sales_orders(spark, [table_path(folder, "sales_orders")])
-        return cls(SourceTables(sales, src.customers, src.products), settings)
+        return cls(SourceTables(sales, src.customers, src.products), settings, warehouse)
 
     def with_sales(self, sales: DataFrame, settings: RunSettings | None = None) -> "Pipeline":
         return Pipeline(SourceTables(sales, self.sources.customers, self.sources.products),
@@ -65,7 +73,7 @@ class Pipeline:
     # clean
     @cached_property
     def clean_sales(self) -> DataFrame:
-        return cleaning.clean_sales(self.staged_sales, self.settings.run_ts)
+        return self._stored(cleaning.clean_sales(self.staged_sales, self.settings.run_ts), "clean", "SALES_ORDERS")
 
     @cached_property
     def clean_customers(self) -> DataFrame:
@@ -78,8 +86,8 @@ class Pipeline:
     # analytics
     @cached_property
     def fact(self) -> DataFrame:
-        return fact.fact_sales(self.clean_sales, self.clean_products, self.clean_customers,
-                               self.settings.run_ts)
+        joined = fact.fact_sales(self.clean_sales, self.clean_products, self.clean_customers, self.settings.run_ts)
+        return self._stored(joined, "analytics", "FACT_SALES")
 
     @cached_property
     def metrics(self) -> DataFrame:

@@ -52,7 +52,21 @@ def contents(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
+def files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Full paths of the files at or below a folder whose names end in ``suffix``, in order."""
+    fs, hpath = _fs_and_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    listed, found = fs.listFiles(hpath, True), []
+    while listed.hasNext():
+        path = str(listed.next().getPath().toString())
+        if path.endswith(suffix):
+            found.append(path)
+    return sorted(found)
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file; None when it is empty or does not exist."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return None

@@ -45,8 +45,9 @@ class Warehouse:
                    settings: RunSettings = DEFAULT_SETTINGS) -> "Warehouse":
         """A warehouse under the session's checkpoint folder, one per source folder."""
         tag = hashlib.sha1(source_folder.rstrip("/").encode()).hexdigest()[:12]
-        delivered = [f"{name}:{file}" for name in SOURCE_TABLES
-                     for file in storage.contents(spark, table_path(source_folder, name))]
+        delivered = [f"{name}:{file}" for name in (*SOURCE_TABLES, "exchange_rates")
+                     for path in (table_path(source_folder, name), f"{source_folder.rstrip('/')}/{name}")
+                     for file in storage.contents(spark, path)]
         return cls(spark, f"{storage.checkpoint_root(spark)}/marketlens-warehouse/{tag}", settings,
                    delivered=delivered)
 

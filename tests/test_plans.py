@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from marketlens.plans import marts
+from marketlens import jobs
+from marketlens.plans import customers, marts
 from marketlens.plans.pipeline import Pipeline
 from tests.conftest import data_dir
 
@@ -40,3 +41,11 @@ def test_mart_aggregates_partially_before_shuffle(spark):
     p = Pipeline.from_folder(spark, os.path.join(data_dir(), "sf0.001"))
     plan = _plan(marts.mart_discount_impact(p.fact))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_large_customers_are_added_up_before_the_shuffle(spark, small_folder):
+    plan = _plan(customers.customer_metrics(jobs.fact_sales(spark, small_folder)))
+    assert "ObjectHashAggregate" not in plan
+    # Read upwards from each scan, an aggregate comes before the first exchange.
+    for part in plan.split("FileScan")[:-1]:
+        assert "Aggregate" in part[part.rindex("Exchange"):]

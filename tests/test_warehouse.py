@@ -26,7 +26,9 @@ def test_refresh_twice_gives_same_tables(spark, small_folder):
     assert fact.count() == first[("analytics", "FACT_SALES")]
 
 
-def test_layer_counts_cover_all_layers(spark, small_folder):
+def test_layer_counts_cover_all_layers(spark, small_folder, tmp_path):
+    assert not any(r["present"] for r in jobs.layer_row_counts(spark, str(tmp_path)).collect())
+    jobs.refresh_warehouse(spark, small_folder)
     rows = jobs.layer_row_counts(spark, small_folder).collect()
     assert len(rows) == 16 and all(r["present"] for r in rows)
     counts = {(r["layer"], r["table_name"]): r["row_count"] for r in rows}
