@@ -86,7 +86,7 @@ class IncrementalSales:
     def applied_days(self) -> set[dt.date]:
         out: set[dt.date] = set()
         for step in self.applied_steps():
-            text = storage.first_line(self.spark, f"{self.root}/_applied/{step}") or ""
+            text = storage.first_lines(self.spark, [f"{self.root}/_applied/{step}"])[0]
             out.update(dt.date.fromisoformat(d) for d in text.split(",") if d)
         return out
 

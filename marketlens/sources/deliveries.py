@@ -8,7 +8,6 @@ a text are doubled.
 from __future__ import annotations
 
 import csv
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,12 +36,10 @@ class SortedFiles:
 def sort_files(spark: SparkSession, folder: str, schema: T.StructType) -> SortedFiles:
     """Compare the header of every CSV file at or below ``folder`` with the columns of ``schema``."""
     files = storage.files(spark, folder, ".csv")
-    with ThreadPoolExecutor(16) as pool:
-        lines = list(pool.map(lambda file: storage.first_line(spark, file), files))
     accepted: dict[tuple[str, ...], list[str]] = {}
     refused = []
-    for file, line in zip(files, lines, strict=True):
-        names = tuple(next(csv.reader([(line or "").removeprefix("﻿")]), ()))
+    for file, line in zip(files, storage.first_lines(spark, files), strict=True):
+        names = tuple(next(csv.reader([line.removeprefix("﻿")]), ()))
         if sorted(names) == sorted(schema.names):
             accepted.setdefault(names, []).append(file)
             continue

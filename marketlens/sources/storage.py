@@ -7,6 +7,8 @@ go through these helpers, never table data.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -40,16 +42,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [str(st.getPath().getName()) for st in fs.listStatus(hpath)]
 
 
+def _files_below(fs, hpath) -> Iterator:
+    """Status of each file at or below a path; plain listings, since located ones look up permissions per file."""
+    for status in fs.listStatus(hpath):
+        if status.isDirectory():
+            yield from _files_below(fs, status.getPath())
+        else:
+            yield status
+
+
 def contents(spark: SparkSession, path: str) -> list[str]:
     """Name, size and modification time of every file at or below a path, in order."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []
-    files, found = fs.listFiles(hpath, True), []
-    while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath().getName()}|{status.getLen()}|{status.getModificationTime()}")
-    return sorted(found)
+    return sorted(f"{status.getPath().getName()}|{status.getLen()}|{status.getModificationTime()}"
+                  for status in _files_below(fs, hpath))
 
 
 def files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
@@ -57,27 +65,27 @@ def files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, folder)
     if not fs.exists(hpath):
         return []
-    listed, found = fs.listFiles(hpath, True), []
-    while listed.hasNext():
-        path = str(listed.next().getPath().toString())
-        if path.endswith(suffix):
-            found.append(path)
-    return sorted(found)
+    paths = (str(status.getPath().toString()) for status in _files_below(fs, hpath))
+    return sorted(path for path in paths if path.endswith(suffix))
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file; None when it is empty or does not exist."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return None
+def first_lines(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The first line of each text file, empty for an empty file. All files are on one file system."""
+    if not paths:
+        return []
     jvm = spark.sparkContext._jvm
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return None if line is None else str(line)
-    finally:
-        stream.close()
+    # Looked up once: each lookup by name asks the JVM several times.
+    path_of, reader_of, stream_of = (
+        jvm.org.apache.hadoop.fs.Path, jvm.java.io.BufferedReader, jvm.java.io.InputStreamReader)
+    fs, _ = _fs_and_path(spark, paths[0])
+    lines = []
+    for path in paths:
+        reader = reader_of(stream_of(fs.open(path_of(path)), "UTF-8"))
+        try:
+            lines.append(reader.readLine() or "")
+        finally:
+            reader.close()
+    return lines
 
 
 def checkpoint_root(spark: SparkSession) -> str:
