@@ -1,13 +1,13 @@
-"""Keep the first row per key, and recover every row that lost.
+"""Keep the first row per key, or mark it among its copies.
 
 ``first_per_key`` is a ``row_number() = 1`` filter, which Spark plans as a
 ``WindowGroupLimit`` on both sides of the shuffle: each map task keeps only its
 local best row per key before anything is exchanged, so a hot key (for example
 every NULL order id landing in one group) shrinks to one row per map task.
 
-``rejected_copies`` returns the complement without sorting whole groups: every
-row is joined to its group's single winner and compared with it. A hot key is
-then a skewed equi-join against one row, which adaptive execution splits.
+``mark_first_copies`` keeps every row. Rows are numbered and stored once; the
+winners are then joined back by that number, which no two rows share, so the
+join has no hot key however many copies a row has.
 """
 
 from __future__ import annotations
@@ -30,23 +30,18 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
               .drop("_first_rank"))
 
 
-def rejected_copies(df: DataFrame, winners: DataFrame, key: str) -> DataFrame:
-    """All rows of ``df`` except one copy of each key's winner row.
+def mark_first_copies(df: DataFrame, key: str, order_by: Sequence[Column],
+                      taken: DataFrame | None = None) -> DataFrame:
+    """All rows of ``df`` with ``is_first``: true for one row per key value, the smallest by ``order_by``.
 
-    Rows equal to the winner in every column are interchangeable: exactly one
-    of them is the winner and the others are returned.
+    Key values in ``taken`` (NULL is one value) had their first row earlier, so none of theirs is marked.
     """
-    cols = df.columns
-    win = winners.select(F.col(key).alias("_winner_key"), F.struct(*cols).alias("_winner"))
-    joined = df.join(win, df[key].eqNullSafe(win["_winner_key"]), "inner")
-    same_as_winner = F.struct(*[F.col(c) for c in cols]).eqNullSafe(F.col("_winner"))
-    others = joined.where(~same_as_winner).select(*cols)
-    extra_copies = (
-        joined.where(same_as_winner)
-        .groupBy("_winner_key")
-        .agg(F.count(F.lit(1)).alias("_copies"), F.first("_winner").alias("_winner"))
-        .where(F.col("_copies") > 1)
-        .select(F.explode(F.array_repeat("_winner", (F.col("_copies") - 1).cast("int"))).alias("_row"))
-        .select("_row.*")
-    )
-    return others.unionByName(extra_copies)
+    numbered = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    first = first_per_key(numbered, [key], [*order_by, F.col("_row").asc()]).select(key, "_row")
+    if taken is not None:
+        known = taken.select(F.col(key).alias("_taken"))
+        first = first.join(known, first[key].eqNullSafe(known["_taken"]), "left_anti")
+    marks = first.select("_row", F.lit(True).alias("is_first"))
+    return (numbered.join(marks, "_row", "left")
+            .withColumn("is_first", F.col("is_first").isNotNull())
+            .drop("_row"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import age_in_years, elapsed_days
 from marketlens.functions.text import trim_spaces
-from marketlens.operators.dedupe import ascending_nulls_last, first_per_key, rejected_copies
+from marketlens.operators.dedupe import ascending_nulls_last, first_per_key, mark_first_copies
 from marketlens.schemas import FRACTION, STAGED_SALES_COLUMNS
 from marketlens.settings import DEFAULT_SETTINGS
 from marketlens.sources.landing import is_header_row
@@ -45,15 +45,21 @@ def clean_sales(staged: DataFrame, run_ts: dt.datetime = DEFAULT_SETTINGS.run_ts
     return finish_clean_sales(first_landed_orders(staged), run_ts)
 
 
+def decide_orders(staged: DataFrame, decided_ids: DataFrame | None = None) -> DataFrame:
+    """Every staged row with its reject_reason, NULL for the rows that clean_sales keeps.
+
+    All copies of orders in ``decided_ids`` count as duplicates.
+    """
+    marked = mark_first_copies(staged.select(*STAGED_SALES_COLUMNS), "order_id",
+                               ascending_nulls_last(FIRST_LANDED_COLUMNS), decided_ids)
+    reason = (F.when(~F.col("is_first"), F.lit("duplicate_order_id"))
+              .when(F.coalesce(F.col("quantity"), F.lit(0)) <= 0, F.lit("non_positive_quantity")))
+    return marked.select(*STAGED_SALES_COLUMNS, reason.alias("reject_reason"))
+
+
 def quarantine_rejected_sales(staged: DataFrame) -> DataFrame:
     """Every staged row that clean_sales drops, with the reason."""
-    staged = staged.select(*STAGED_SALES_COLUMNS)
-    survivors = first_landed_orders(staged)
-    duplicates = (rejected_copies(staged, survivors, "order_id")
-                  .withColumn("reject_reason", F.lit("duplicate_order_id")))
-    bad_quantity = (survivors.where(~F.coalesce(F.col("quantity") > 0, F.lit(False)))
-                    .withColumn("reject_reason", F.lit("non_positive_quantity")))
-    return duplicates.unionByName(bad_quantity)
+    return decide_orders(staged).where(F.col("reject_reason").isNotNull())
 
 
 def clean_customers(staged: DataFrame, as_of: dt.date = DEFAULT_SETTINGS.as_of,

@@ -4,20 +4,25 @@ Each aggregate is a streaming ``groupBy`` whose partial results live in
 Spark's state store under the query's checkpoint, so a restart continues from
 the last committed micro-batch without double counting.
 
+Daily revenue needs no such state: each micro-batch adds its own share per day
+and region, and a day whose lateness limit has passed gets no further revenue.
+
 Results are published with ``foreachBatch``:
 
 * small global or per-region results use complete mode and replace their
   table on every micro-batch;
-* per-customer and per-day results use update mode: each micro-batch writes
+* per-customer results use update mode: each micro-batch writes
   only its changed keys to ``updates/batch_id=<n>`` (rewritten whole if the
-  batch is replayed), and the current table is the latest update per key.
+  batch is replayed), and the current table is the latest update per key;
+* daily shares go to ``shares/batch_id=<n>`` likewise, and the current table is
+  their sum.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import EXACT_MONEY
@@ -28,7 +33,7 @@ AUDIT_COLUMNS = ["total_records", "duplicate_order_ids", "null_dates", "null_cus
                  "negative_quantities", "zero_prices"]
 
 
-def net_revenue() -> "F.Column":
+def net_revenue() -> Column:
     """quantity × unit price × (1 − discount) on the staged decimals."""
     return (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price_local")
             * (F.lit(1).cast("decimal(1,0)") - F.col("discount_pct"))).cast(EXACT_MONEY)
@@ -58,20 +63,37 @@ def customer_activity(stream: DataFrame) -> DataFrame:
              F.col("_net").cast("double").alias("net_revenue_local"))
 
 
-def on_time(late_after_days: int = 30):
+def on_time(landed: Column, late_after_days: int = 30) -> Column:
     """Landed before the end of the 30th day after the order day (00:00 UTC of day 31)."""
     deadline_day = F.unix_date(F.date_add(F.col("order_date"), late_after_days + 1))
-    return F.unix_seconds(F.col("loaded_at")) < deadline_day.cast("bigint") * 86400
+    return F.unix_seconds(landed) < deadline_day.cast("bigint") * 86400
 
 
-def daily_region_revenue(stream: DataFrame, late_after_days: int = 30) -> DataFrame:
-    rows = _clean(stream).where(F.col("order_date").isNotNull()).withColumn("_on_time", on_time(late_after_days))
-    return rows.groupBy("order_date", "region").agg(
+def daily_region_shares(rows: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """What the rows of one micro-batch add to each order day and region, and when the last of them landed."""
+    dated = (_clean(rows).where(F.col("order_date").isNotNull())
+             .withColumn("_on_time", on_time(F.col("loaded_at"), late_after_days)))
+    return dated.groupBy("order_date", "region").agg(
         F.count_if("_on_time").alias("orders"),
-        F.sum(F.when(F.col("_on_time"), net_revenue())).alias("_net"),
+        F.sum(F.when(F.col("_on_time"), net_revenue())).alias("net"),
         F.count_if(~F.col("_on_time")).alias("late_dropped"),
-    ).select("order_date", "region", "orders", F.col("_net").cast("double").alias("net_revenue_local"),
-             "late_dropped")
+        F.max("loaded_at").alias("landed_until"),
+    )
+
+
+def daily_region_revenue(spark: SparkSession, table_folder: str, late_after_days: int = 30) -> DataFrame:
+    """Revenue per order day and region so far.
+
+    ``is_final`` tells that landing has passed the day's limit: only ``late_dropped`` can still grow. Only
+    landing times count for it, so an order dated in the future closes no day.
+    """
+    shares = spark.read.parquet(f"{table_folder}/shares")
+    landed_until = shares.select(F.max("landed_until")).scalar()
+    return shares.groupBy("order_date", "region").agg(
+        F.sum("orders").alias("orders"),
+        F.sum("net").cast("double").alias("net_revenue_local"),
+        F.sum("late_dropped").alias("late_dropped"),
+    ).withColumn("is_final", ~on_time(landed_until, late_after_days))
 
 
 def audit_counts(stream: DataFrame) -> DataFrame:
@@ -112,6 +134,15 @@ def publish_updates(result: DataFrame, table_folder: str, checkpoint_folder: str
             .option("checkpointLocation", checkpoint_folder).trigger(availableNow=True).start())
 
 
+def publish_shares(stream: DataFrame, build: Callable[[DataFrame], DataFrame], table_folder: str,
+                   checkpoint_folder: str):
+    """Write what each micro-batch adds to the table, as ``build`` finds it, to a folder of its own."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        build(batch).write.mode("overwrite").parquet(f"{table_folder}/shares/batch_id={batch_id}")
+    return (stream.writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint_folder).trigger(availableNow=True).start())
+
+
 def latest_per_key(spark: SparkSession, table_folder: str, keys: Sequence[str]) -> DataFrame:
     """The current table behind ``publish_updates``: the newest update of each key."""
     updates = spark.read.parquet(f"{table_folder}/updates")

@@ -1,38 +1,31 @@
 """Clean sales continuously as delivery files land.
 
 The landing folder is read with Structured Streaming's file source under the
-declared raw schema. Each row is staged with the batch staging projection;
-then a stateful operator keyed by ``order_id`` (NULL ids share one key)
-decides each order exactly once:
+declared raw schema. Each micro-batch is staged with the batch staging
+projection, and every order (NULL ids are one order) is decided exactly once:
 
-* the first time a key appears, its rows in that micro-batch are ordered by
-  the first-landed rule and the first row wins; it is kept when its quantity
-  is positive and quarantined otherwise;
+* the first time an order appears, the first-landed copy of that micro-batch
+  wins; it is kept when its quantity is positive and quarantined otherwise;
 * every other copy, in that batch or any later one, is quarantined as a
   duplicate.
 
-The only state per key is "already decided". Kept and quarantined rows go to
-one file sink partitioned by ``outcome``, which Spark commits exactly once per
-micro-batch; the checkpoint holds the source offsets and the decided keys, so
-a restarted query neither loses nor repeats a row.
+Kept and quarantined rows go to ``batch_id=<n>/outcome=<clean|quarantine>``.
+The orders decided so far are read from there, so the checkpoint only holds
+the progress of the source. A restarted query repeats at most its last
+micro-batch, which has the same rows again: a finished folder is left as it is
+and an unfinished one is written anew, so no row is lost or repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marketlens.plans.cleaning import FIRST_LANDED_COLUMNS
+from marketlens.plans.cleaning import decide_orders
 from marketlens.plans.staging import stage_sales
 from marketlens.schemas import FRACTION, RAW_SALES_ORDERS, STAGED_SALES_COLUMNS
 from marketlens.settings import DEFAULT_SETTINGS, RunSettings
-
-DECIDED_SCHEMA = "decided boolean"
+from marketlens.sources import storage
 
 
 def landed_sales_stream(spark: SparkSession, landing_folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -42,27 +35,14 @@ def landed_sales_stream(spark: SparkSession, landing_folder: str, files_per_trig
             .parquet(landing_folder))
 
 
-def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        rows["reject_reason"] = "duplicate_order_id"
-        yield rows
-        return
-    rows = rows.sort_values(FIRST_LANDED_COLUMNS, na_position="last", kind="mergesort",
-                            ignore_index=True)
-    reasons = ["duplicate_order_id"] * len(rows)
-    quantity = rows.loc[0, "quantity"]
-    reasons[0] = None if (pd.notna(quantity) and quantity > 0) else "non_positive_quantity"
-    rows["reject_reason"] = reasons
-    state.update((True,))
-    yield rows
-
-
-def decided_sales(staged: DataFrame) -> DataFrame:
-    """Every staged row with its fate: reject_reason NULL for the kept copy."""
-    schema = T.StructType(staged.schema.fields + [T.StructField("reject_reason", T.StringType())])
-    return staged.groupBy("order_id").applyInPandasWithState(
-        _decide, schema, T.StructType.fromDDL(DECIDED_SCHEMA), "append", GroupStateTimeout.NoTimeout)
+def decided_ids(spark: SparkSession, output_folder: str, before_batch: int) -> DataFrame | None:
+    """The order ids decided in earlier micro-batches, each once; None when there are none."""
+    if before_batch == 0 or not storage.exists(spark, output_folder):
+        return None
+    rows = (spark.read.schema("order_id string, reject_reason string, batch_id bigint, outcome string")
+            .parquet(output_folder))
+    decided_first = ~F.col("reject_reason").eqNullSafe("duplicate_order_id")
+    return rows.where((F.col("batch_id") < before_batch) & decided_first).select("order_id")
 
 
 def with_outcome(decided: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -80,12 +60,15 @@ def start_clean_sales(spark: SparkSession, landing_folder: str, output_folder: s
                       checkpoint_folder: str, settings: RunSettings = DEFAULT_SETTINGS,
                       files_per_trigger: int = 1, available_now: bool = True):
     """Start the cleaning stream; returns the running ``StreamingQuery``."""
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        target = f"{output_folder}/batch_id={batch_id}"
+        if storage.exists(spark, f"{target}/_SUCCESS"):
+            return
+        decided = decide_orders(batch, decided_ids(batch.sparkSession, output_folder, batch_id))
+        with_outcome(decided, settings).write.mode("overwrite").partitionBy("outcome").parquet(target)
+
     staged = stage_sales(landed_sales_stream(spark, landing_folder, files_per_trigger), settings.run_ts)
-    out = with_outcome(decided_sales(staged), settings)
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .partitionBy("outcome")
-              .option("path", output_folder)
-              .option("checkpointLocation", checkpoint_folder))
+    writer = staged.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint_folder)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
