@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
     analysis, attribution, cleaning, cohorts, currency, customers, history, quality, refresh, reports)
-from marketlens.plans.pipeline import Pipeline
+from marketlens.plans.pipeline import Pipeline, delivered_sales
 from marketlens.schemas import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES_ORDERS
 from marketlens.settings import DEFAULT_SETTINGS, RunSettings
 from marketlens.sources import deliveries
-from marketlens.sources.landing import land_customers, land_products, land_sales_orders, table_path
+from marketlens.sources.landing import land_customers, land_products, table_path
 from marketlens.sources.warehouse import Warehouse
 
 
@@ -35,8 +35,9 @@ def _wh(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTIN
 # Landing and staging -------------------------------------------------------
 
 def load_raw_sales_orders(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    sales = land_sales_orders(spark, [table_path(folder, "sales_orders")])
-    return _wh(spark, folder, settings).replace(sales, "raw", "SALES_ORDERS")
+    """Land every sales file that has the declared schema; the raw table of sales files names the refused ones."""
+    wh = _wh(spark, folder, settings)
+    return wh.replace(delivered_sales(spark, folder, wh), "raw", "SALES_ORDERS")
 
 
 def load_raw_customers(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -180,6 +180,9 @@ class IncrementalDimension:
     def _state_path(self, step: str) -> str:
         return f"{self.root}/state/step={step}"
 
+    def _dim_path(self, step: str) -> str:
+        return f"{self.root}/dim/step={step}"
+
     def latest_state(self) -> DataFrame | None:
         steps = [s for s in self.sales.applied_steps()
                  if storage.exists(self.spark, self._state_path(s) + "/_SUCCESS")]
@@ -187,20 +190,27 @@ class IncrementalDimension:
 
     def refresh(self, staged: DataFrame, products: DataFrame, customers_clean: DataFrame,
                 days_per_step: int = 366) -> DataFrame:
+        """Merge what landed since the last run; the dimension follows after every step.
+
+        Each step's dimension has a folder of its own, so readers of the last one are not disturbed.
+        """
         # Steps merged before a stop but whose state was not saved are folded in first.
         for step in self.sales.applied_steps():
             if not storage.exists(self.spark, self._state_path(step) + "/_SUCCESS"):
                 rows = self.spark.read.parquet(f"{self.sales.root}/clean/step={step}")
                 self._fold(step, rows, products, customers_clean)
         for new_rows in self.sales.catch_up(staged, days_per_step):
-            step = self.sales.applied_steps()[-1]
-            self._fold(step, new_rows, products, customers_clean)
-        state = self.latest_state()
-        dim = label_state(state, self.settings)
-        dim.write.mode("overwrite").parquet(f"{self.root}/dim")
-        return self.spark.read.parquet(f"{self.root}/dim")
+            self._fold(self.sales.applied_steps()[-1], new_rows, products, customers_clean)
+        return self.dimension()
+
+    def dimension(self) -> DataFrame:
+        """The dimension after the last finished step."""
+        done = [s for s in self.sales.applied_steps() if storage.exists(self.spark, self._dim_path(s) + "/_SUCCESS")]
+        return self.spark.read.parquet(self._dim_path(done[-1]))
 
     def _fold(self, step: str, new_rows: DataFrame, products: DataFrame, customers_clean: DataFrame) -> None:
         fact = fact_plan.fact_sales(new_rows, products, customers_clean, self.settings.run_ts)
         merged = merge_customer_state(self.latest_state(), customer_state(fact))
         merged.write.mode("overwrite").parquet(self._state_path(step))
+        state = self.spark.read.parquet(self._state_path(step))
+        label_state(state, self.settings).write.mode("overwrite").parquet(self._dim_path(step))

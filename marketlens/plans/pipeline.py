@@ -16,11 +16,27 @@ from pyspark.sql import functions as F
 from marketlens.plans import cleaning, customers, fact, staging
 from marketlens.schemas import RAW_SALES_ORDERS
 from marketlens.settings import DEFAULT_SETTINGS, RunSettings
-from marketlens.sources.landing import (SourceTables, land_customers, land_products,
+from marketlens.sources.landing import (SourceTables, check_sales_files, land_customers, land_products,
                                         land_sales_orders, read_sources, table_path)
 from marketlens.sources.warehouse import Warehouse
 
 
+def delivered_sales(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Raw sales rows of every delivered file with the declared schema.
+
+    With a warehouse, files are checked once per delivery. Its raw table of sales files also tells which
+    ones were refused.
+    """
+    if warehouse and warehouse.is_complete("raw", "SALES_FILES"):
+        checked = [tuple(row) for row in warehouse.read("raw", "SALES_FILES").collect()]
+    else:
+        checked = check_sales_files(spark, table_path(folder, "sales_orders"))
+        if warehouse:
+            warehouse.replace(spark.createDataFrame(checked, "file string, accepted boolean").coalesce(1),
+                              "raw", "SALES_FILES")
+    return land_sales_orders(spark, [file for file, accepted in checked if accepted])
+
+
 class Pipeline:
     def __init__(self, sources: SourceTables, settings: RunSettings = DEFAULT_SETTINGS,
                  warehouse: Warehouse | None = None):
@@ -36,7 +52,7 @@ class Pipeline:
                     settings: RunSettings = DEFAULT_SETTINGS,
                     warehouse: Warehouse | None = None) -> "Pipeline":
         src = read_sources(spark, folder)
-        sales = land_sales_orders(spark, [table_path(folder, "sales_orders")])
+        sales = delivered_sales(spark, folder, warehouse)
         return cls(SourceTables(sales, src.customers, src.products), settings, warehouse)
 
     def with_sales(self, sales: DataFrame, settings: RunSettings | None = None) -> "Pipeline":

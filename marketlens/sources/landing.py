@@ -10,7 +10,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.schemas import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES_ORDERS
+from marketlens.sources import storage
 
 SOURCE_TABLES = ("sales_orders", "customers", "products")
 
@@ -42,17 +44,19 @@ def _same_shape(actual: T.StructType, declared: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in declared.fields]
 
 
-def accepted_sales_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
-    """Files whose columns and types equal the declared raw sales schema.
+def check_sales_files(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """Each delivered Parquet file at or below ``path``, and whether it has the declared raw sales schema.
 
-    Only Parquet footers are read here, one per delivered file.
+    Spark reads the footers only, of several files at a time.
     """
-    return [p for p in paths if _same_shape(spark.read.parquet(p).schema, RAW_SALES_ORDERS)]
+    files = storage.files(spark, path, ".parquet")
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        fits = pool.map(lambda file: _same_shape(spark.read.parquet(file).schema, RAW_SALES_ORDERS), files)
+        return list(zip(files, fits, strict=True))
 
 
-def land_sales_orders(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Raw sales rows of every accepted file, exactly as delivered."""
-    accepted = accepted_sales_files(spark, list(paths))
+def land_sales_orders(spark: SparkSession, accepted: Sequence[str]) -> DataFrame:
+    """Raw sales rows of the accepted files, exactly as delivered."""
     if not accepted:
         return spark.createDataFrame([], RAW_SALES_ORDERS)
     return spark.read.schema(RAW_SALES_ORDERS).parquet(*accepted)

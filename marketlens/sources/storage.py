@@ -43,8 +43,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _files_below(fs, hpath) -> Iterator:
-    """Status of each file at or below a path; plain listings, since located ones look up permissions per file."""
+    """Status of each file at or below a path, without the hidden ones that Spark doesn't read either.
+
+    Plain listings, since located ones look up permissions per file.
+    """
     for status in fs.listStatus(hpath):
+        if status.getPath().getName().startswith(("_", ".")):
+            continue
         if status.isDirectory():
             yield from _files_below(fs, status.getPath())
         else:

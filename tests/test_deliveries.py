@@ -1,4 +1,4 @@
-"""CSV deliveries land value for value, file by file."""
+"""Deliveries land value for value, file by file."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 from marketlens import jobs
 from marketlens.schemas import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES_ORDERS
 from marketlens.sources.deliveries import WRITE_OPTIONS
+from marketlens.sources.warehouse import Warehouse
 
 # Made-up texts that are hard to carry in CSV.
 ODD_TEXTS = [None, "", " ", " x ", 'say "hi"', '"', '""', "a,b", "one\ntwo", "one\r\ntwo", "\r", "\\", '\\"', "\\N",
@@ -37,3 +38,18 @@ def test_values_survive_and_bad_files_are_refused(spark, tmp_path):
 def test_a_folder_without_files_lands_empty_tables(spark, tmp_path):
     landed = jobs.load_csv_deliveries(spark, str(tmp_path))
     assert landed.columns == RAW_SALES_ORDERS.names and landed.count() == 0
+
+
+def test_parquet_files_land_one_by_one(spark, tmp_path):
+    sales = spark.createDataFrame([_sale(t, n) for n, t in enumerate(ODD_TEXTS)], RAW_SALES_ORDERS).coalesce(1)
+    target = f"{tmp_path}/sales_orders.parquet"
+    sales.write.parquet(f"{target}/good")
+    sales.write.parquet(f"{target}/more")
+    sales.withColumn("quantity", sales.quantity.cast("string")).write.parquet(f"{target}/text-quantity")
+    sales.drop("discount_pct").write.parquet(f"{target}/short")
+
+    landed = jobs.load_raw_sales_orders(spark, str(tmp_path))
+    assert sorted(map(repr, landed.collect())) == sorted(map(repr, sales.collect() * 2))
+    files = Warehouse.for_source(spark, str(tmp_path)).read("raw", "SALES_FILES").collect()
+    assert {row.file.split("/")[-2]: row.accepted for row in files} == {
+        "good": True, "more": True, "text-quantity": False, "short": False}
