@@ -150,7 +150,7 @@ def rfm_percentile_thresholds(spark: SparkSession, folder: str, settings: RunSet
 
 
 def approx_rfm_thresholds(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return customers.approx_rfm_thresholds(_p(spark, folder, settings).metrics)
+    return customers.approx_rfm_thresholds(_p(spark, folder, settings).metrics, settings)
 
 
 def dim_customer_segments(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -284,7 +284,7 @@ def inactive_product_sales(spark: SparkSession, folder: str, settings: RunSettin
 
 
 def discount_impact_by_region(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return analysis.discount_impact_by_region(_p(spark, folder, settings).fact)
+    return analysis.discount_impact_by_region(_p(spark, folder, settings).fact, settings)
 
 
 def order_value_percentiles_by_region(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -345,7 +345,7 @@ def constant_currency_growth(spark: SparkSession, folder: str, settings: RunSett
 
 
 def segment_migration(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return cohorts.segment_migration(_p(spark, folder, settings).fact)
+    return cohorts.segment_migration(_p(spark, folder, settings).fact, settings=settings)
 
 
 # Warehouse -----------------------------------------------------------------
