@@ -15,13 +15,16 @@ from marketlens.sources.storage import checkpoint_root
 
 #: Rows a task hands back to Spark at once.
 OUTPUT_ROWS = 20_000
+#: Whether Spark deletes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def map_rows(df: DataFrame, schema: T.StructType | str,
-             rows_of: Callable[[Iterator[tuple]], Iterable[tuple]]) -> DataFrame:
-    """Stream a partition's rows, as tuples, through ``rows_of`` and return the tuples it yields.
+def map_columns(df: DataFrame, schema: T.StructType | str,
+                columns_of: Callable[[Iterator[tuple]], Iterable[Iterable]]) -> DataFrame:
+    """Stream a partition's rows, as tuples, through ``columns_of`` and return the rows of the columns it yields.
 
-    ``rows_of`` sees one partition as an iterator, so it can keep a bounded cache across rows.
+    ``columns_of`` sees one partition as an iterator, so it can keep a bounded cache across rows. It yields
+    one list or array for each field of ``schema``, any number of times.
     Input and output move in Arrow batches; neither side ever holds a partition whole.
     """
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -34,32 +37,45 @@ def map_rows(df: DataFrame, schema: T.StructType | str,
                     part = batch.slice(start, 500)
                     yield from zip(*(c.to_pylist() for c in part.columns), strict=True)
 
-        def packed(rows):
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, type=f.type) for c, f in zip(zip(*rows, strict=True), arrow, strict=True)],
-                schema=arrow)
+        for columns in columns_of(inputs()):
+            rows = pa.RecordBatch.from_arrays(
+                [pa.array(c, type=f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+            for start in range(0, rows.num_rows, OUTPUT_ROWS):
+                yield rows.slice(start, OUTPUT_ROWS)
+
+    return df.mapInArrow(run, schema)
+
 
+def map_rows(df: DataFrame, schema: T.StructType | str,
+             rows_of: Callable[[Iterator[tuple]], Iterable[tuple]]) -> DataFrame:
+    """Like ``map_columns``, for a function that yields single rows as tuples."""
+    def columns_of(rows):
         held: list[tuple] = []
-        for row in rows_of(inputs()):
+        for row in rows_of(rows):
             held.append(row)
             if len(held) >= OUTPUT_ROWS:
-                yield packed(held)
+                yield zip(*held, strict=True)
                 held = []
         if held:
-            yield packed(held)
+            yield zip(*held, strict=True)
 
-    return df.mapInArrow(run, schema)
+    return map_columns(df, schema, columns_of)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     This cuts the lineage, so that a lost executor costs a reread and not a recomputation, and
-    several later steps can use the table.
+    several later steps can use the table. The shuffle files behind it are of no more use and go at once.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/marketlens-llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

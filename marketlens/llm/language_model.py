@@ -5,37 +5,46 @@ arc reads a word and carries the word's log-probability there; a state without a
 fails over to the state of its shorter context at the cost of a backoff weight. One traversal from
 left to right scores a text.
 
-Every word of the training texts is counted. Words get arcs if they make up at least ``WORD_SHARE`` of
-all tokens, and n-grams if they and their words make up at least ``NGRAM_SHARE``. So the automaton
-has at most ``1 / share`` arcs of each order whatever the size of the corpus, and can be
-broadcast. Rarer words have no arc anywhere: they leave the automaton at its root, and their
-probabilities are joined in from the table of all counts.
+Every word of the training texts has an arc, and so has every longer n-gram seen ``NGRAM_COUNT`` times or
+more, however many there are. The automaton is a Spark table that grows with the corpus. Texts are
+scored in batches, and each batch is joined with just the arcs and weights that it can use.
+
+N-grams are known by 64-bit numbers: a word by its hash, a longer one by the hash of the numbers of its two
+parts, which are the n-gram without its last and without its first word. Filters of fixed size keep most
+n-grams that can't matter out of shuffles. They let some through by chance; counts and joins are exact.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, repeat
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.batches import map_rows, stored
+from marketlens.llm.batches import map_columns, stored
 
-WORD_SHARE, NGRAM_SHARE = 1e-6, 2e-5
-#: Rarer n-grams say more about chance than about language, however small the corpus.
-WORD_COUNT, NGRAM_COUNT = 2, 5
+#: Rarer n-grams say more about chance than about language, however large the corpus.
+NGRAM_COUNT = 5
+#: What an n-gram's count is lowered by in favour of words not seen after its context.
+DISCOUNT = 0.75
+#: Words that a task counts at once, that share one copy of their arcs, and that are scored at once. A longer
+#: text is taken whole.
+COUNTED_WORDS, BATCH_WORDS, SCORED_WORDS = 1_000_000, 4_000_000, 500_000
+#: Bits of a filter's index: 134 million bits, 16 megabytes.
+FILTER_BITS = 27
 
 #: The end of a text counts as a word, which no real word equals. It is also the context at the start.
 END = b""
-#: Words with arcs are numbered by falling count in this many bits.
-CODE_BITS = 20
-#: Distinct entries a task holds before it hands its partial counts on.
-HELD = 800_000
+_SEED = 42
+_P1, _P2, _P3, _P4, _P5 = (np.uint64(p) for p in (
+    0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
 
 
 def words_of(text: str) -> list[bytes]:
@@ -43,53 +52,117 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` and ``count`` for every word of the texts and for their ends."""
-    def rows_of(rows):
-        counts: Counter = Counter()
-        for (text,) in rows:
-            counts.update(words_of(text))
-            counts[END] += 1
-            if len(counts) > HELD:
-                yield from counts.items()
-                counts = Counter()
-        yield from counts.items()
+def _hash_long(value: np.ndarray, seed: np.ndarray | np.uint64) -> np.ndarray:
+    def rotated(x, bits):
+        return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+    code = rotated(rotated(value * _P2, 31) * _P1 ^ (seed + (_P5 + np.uint64(8))), 27) * _P1 + _P4
+    code = (code ^ code >> np.uint64(33)) * _P2
+    code = (code ^ code >> np.uint64(29)) * _P3
+    return code ^ code >> np.uint64(32)
+
+
+def joined_numbers(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Numbers of the n-grams with these parts, equal to Spark's ``xxhash64(first, last)``."""
+    return _hash_long(last.view(np.uint64), _hash_long(first.view(np.uint64), np.array([_SEED], np.uint64))).view(np.int64)
 
-    return map_rows(texts, "word binary, n long", rows_of).groupBy("word").agg(F.sum("n").alias("count"))
 
+def _batches(rows: Iterator[tuple], n_words: int = COUNTED_WORDS) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Ids of some texts, the numbers of their words with an end before and after each text, and their lengths."""
+    ids, held, size = [], [], 0
+    for *doc_id, text in rows:
+        ids.append(doc_id[0] if doc_id else None)
+        words = [END, *words_of(text), END]
+        held.append(np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(_SEED)), dtype=np.uint64, count=len(words)))
+        size += len(words)
+        if size >= n_words:
+            yield ids, np.concatenate(held).view(np.int64), np.array([len(x) for x in held])
+            ids, held, size = [], [], 0
+    if held:
+        yield ids, np.concatenate(held).view(np.int64), np.array([len(x) for x in held])
 
-def _counted(held: list[np.ndarray]):
-    codes, counts = np.unique(np.concatenate(held), return_counts=True)
-    return zip(codes.tolist(), counts.tolist(), strict=True)
 
+def _slices(words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words and lengths of a few texts at a time."""
+    ends = np.cumsum(lengths)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // SCORED_WORDS)) + 1).tolist(), len(lengths)]
+    for a, b in pairwise(cuts):
+        yield words[ends[a] - lengths[a]:ends[b - 1]], lengths[a:b]
 
-def ngram_counts(texts: DataFrame, codes: dict[bytes, int], order: int, shorter: np.ndarray) -> DataFrame:
-    """``gram`` and ``count`` for runs of ``order`` words, each run written as one number.
 
-    ``shorter`` are the common runs of one word less, in ascending order. A run can only be common if
-    both runs of one word less in it are, so no others are counted.
+def ngrams(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of the pairs and triples that end at each word, and whether there is one.
+
+    None reaches over the start of a text. ``words`` and ``lengths`` are those of ``_batches``.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((codes, shorter))
-
-    def rows_of(rows):
-        codes, shorter = shared.value
-        held, size = [], 0
-        for (text,) in rows:
-            ids = np.array([0, *[codes.get(word, -1) for word in words_of(text)], 0], dtype=np.int64)
-            grams = ids
-            for n in range(2, order):
-                grams = grams[:-1] << CODE_BITS | ids[n - 1:]
-            at = np.minimum(np.searchsorted(shorter, grams), len(shorter) - 1)
-            common = (shorter[at] == grams) & (np.lib.stride_tricks.sliding_window_view(ids, order - 1) >= 0).all(axis=1)
-            held.append((grams[:-1] << CODE_BITS | ids[order - 1:])[common[:-1] & common[1:]])
-            size += len(held[-1])
-            if size > 4 * HELD:
-                yield from _counted(held)
-                held, size = [], 0
-        if size:
-            yield from _counted(held)
-
-    return map_rows(texts, "gram long, n long", rows_of).groupBy("gram").agg(F.sum("n").alias("count"))
+    starts = np.cumsum(lengths) - lengths
+    has_pair = np.ones(len(words), dtype=bool)
+    has_pair[starts] = False
+    has_triple = has_pair.copy()
+    has_triple[starts + 1] = False
+    pairs = joined_numbers(np.roll(words, 1), words)
+    return pairs, has_pair, joined_numbers(np.roll(pairs, 1), pairs), has_triple
+
+
+def number_filter(numbers: DataFrame) -> np.ndarray:
+    """A bit map with the slots that the numbers in ``gram`` fall into."""
+    slot = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
+    pages = (numbers.select(F.shiftright(slot, 15).alias("page"), slot.bitwiseAND(F.lit(32767)).alias("bit"))
+             .repartition("page").groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bits = np.zeros((1 << FILTER_BITS - 15, 4096), dtype=np.uint8)
+    for page, found in pages.toLocalIterator():
+        bits[page] = np.frombuffer(found, np.uint8)
+    return bits.reshape(-1)
+
+
+def _passes(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    slot = numbers.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``gram`` and ``count`` for every word of the texts and for their ends."""
+    def columns_of(rows):
+        for _, words, lengths in _batches(rows):
+            after_start = np.ones(len(words), dtype=bool)
+            after_start[np.cumsum(lengths) - lengths] = False
+            yield np.unique(words[after_start], return_counts=True)
+
+    return map_columns(texts, "gram long, n long", columns_of).groupBy("gram").agg(F.sum("n").alias("count"))
+
+
+def frequent_pairs(texts: DataFrame, frequent_words: np.ndarray) -> DataFrame:
+    """``gram`` of every pair of words seen ``NGRAM_COUNT`` times or more; both its words must be, too."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent_words)
+
+    def columns_of(rows):
+        for _, words, lengths in _batches(rows):
+            frequent = _passes(shared.value, words)
+            frequent[1:] &= frequent[:-1]
+            frequent[np.cumsum(lengths) - lengths] = False
+            ends = np.flatnonzero(frequent)
+            yield np.unique(joined_numbers(words[ends - 1], words[ends]), return_counts=True)
+
+    counts = map_columns(texts, "gram long, n long", columns_of).groupBy("gram").agg(F.sum("n").alias("count"))
+    return counts.where(F.col("count") >= NGRAM_COUNT).select("gram")
+
+
+def ngram_counts(texts: DataFrame, pairs_seen: np.ndarray, order: int) -> DataFrame:
+    """``size`` (2 up to ``order``), ``first``, ``last`` (the parts) and ``count`` of every frequent n-gram."""
+    shared = texts.sparkSession.sparkContext.broadcast(pairs_seen)
+
+    def columns_of(rows):
+        for _, words, lengths in _batches(rows):
+            pairs, has_pair, triples, has_triple = ngrams(words, lengths)
+            frequent = has_pair & _passes(shared.value, pairs)
+            kinds = [(2, words, pairs, frequent), (3, pairs, triples, frequent & np.roll(frequent, 1) & has_triple)]
+            for size, parts, numbers, kept in kinds[:order - 1]:
+                ends = np.flatnonzero(kept)
+                _, at, n = np.unique(numbers[ends], return_index=True, return_counts=True)
+                yield np.full(len(at), size), parts[ends[at] - 1], parts[ends[at]], n
+
+    return (map_columns(texts, "size int, first long, last long, n long", columns_of)
+            .groupBy("size", "first", "last").agg(F.sum("n").alias("count")).where(F.col("count") >= NGRAM_COUNT))
 
 
 @dataclass(frozen=True)
@@ -103,91 +176,102 @@ class Unigrams:
     kinds: int
     discount: float
 
-    def log_probability(self, count: Column) -> Column:
-        unseen = math.log10(self.discount * self.kinds / self.n) if self.n else 0.0
-        return F.when(count > 0, F.log10((count - self.discount) / float(max(1, self.n)))).otherwise(unseen)
+    def log_probability(self, count: np.ndarray) -> np.ndarray:
+        unseen = self.discount * self.kinds / self.n if self.n else 1.0
+        return np.log10(np.where(count > 0, (count - self.discount) / max(1, self.n), unseen))
 
-    def add_one(self, count: Column) -> Column:
-        return F.log10((count + 1) / float(self.n + self.kinds + 1))
+    def add_one(self, count: np.ndarray) -> np.ndarray:
+        return np.log10((count + 1) / (self.n + self.kinds + 1))
 
 
-@dataclass(frozen=True)
-class Automaton:
-    """State 0 is the root, where no context is known.
-
-    ``arcs`` maps ``state << CODE_BITS | word`` to (log-probability, next state), ``failures`` a state to
-    (backoff weight, state of the shorter context).
-    """
-
-    arcs: dict[int, tuple[float, int]]
-    failures: list[tuple[float, int]]
-    start: int
-
-    def traverse(self, codes: list[int]) -> float:
-        """Log-probability of a text's words and end, without what words outside the automaton (-1) cost."""
-        arcs, failures, state, total = self.arcs, self.failures, self.start, 0.0
-        for code in codes:
-            arc = arcs.get(state << CODE_BITS | code) if code >= 0 else None
-            while arc is None and state:
-                weight, state = failures[state]
-                total += weight
-                if code >= 0:
-                    arc = arcs.get(state << CODE_BITS | code)
-            if arc is not None:
-                total += arc[0]
-                state = arc[1]
-        return total
-
-
-def build_automaton(unigrams: Unigrams, counts: dict[tuple[int, ...], int], discount: float = 0.75) -> Automaton:
-    """States and arcs from the counts of common n-grams, keyed by their words' codes.
+def _with_weights(lower: DataFrame, longer: DataFrame) -> DataFrame:
+    """``lower`` (``gram``, ``count``, ``p``) with the backoff ``weight`` of each n-gram as a context.
 
     The arcs of a context share its count less the discounts. The rest goes to the shorter context,
     spread over the words without an arc, so the probabilities after each context add up to 1.
     """
-    followers: dict[tuple[int, ...], dict[int, int]] = defaultdict(dict)
-    for gram, n in counts.items():
-        followers[gram[:-1]][gram[-1]] = n
-    contexts = sorted(followers, key=lambda c: (len(c), c)) if followers else [()]
-    states = {context: state for state, context in enumerate(contexts)}
-
-    def known(context: tuple[int, ...]) -> tuple[int, ...]:
-        """The longest end of a context that is a state."""
-        while context not in states:
-            context = context[1:]
-        return context
-
-    own: dict[tuple[int, ...], dict[int, float]] = {}
-    failures = []
-
-    def probability(context: tuple[int, ...], code: int) -> float:
-        factor = 1.0
-        while code not in own[context]:
-            factor *= 10 ** failures[states[context]][0]
-            context = known(context[1:])
-        return factor * own[context][code]
-
-    for context in contexts:
-        taken = unigrams.discount if not context else discount
-        total = counts[context] if context else unigrams.n
-        own[context] = {code: (n - taken) / total for code, n in followers.get(context, {}).items()}
-        if context:
-            lower = known(context[1:])
-            free = 1 - sum(probability(lower, code) for code in own[context])
-            left = 1 - sum(own[context].values())
-            failures.append((math.log10(max(left, 1e-12) / max(free, 1e-12)), states[lower]))
-        else:
-            failures.append((0.0, 0))
-    arcs = {states[context] << CODE_BITS | code: (math.log10(p), states[known((*context, code))])
-            for context, words in own.items() for code, p in words.items()}
-    return Automaton(arcs, failures, states[known((0,))])
-
-
-def _unigrams(counts: DataFrame) -> Unigrams:
-    n, kinds, once, twice = counts.agg(
+    arcs = (longer.join(lower.select(F.col("gram").alias("last"), "p"), "last")
+            .groupBy(F.col("first").alias("gram"))
+            .agg(F.sum(F.col("count") - DISCOUNT).alias("taken"), F.sum("p").alias("shorter")))
+
+    def left(share: Column) -> Column:
+        return F.greatest(1 - share, F.lit(1e-12))
+
+    return lower.join(arcs, "gram", "left").select(
+        "gram", "count", "p",
+        F.log10(left(F.col("taken") / F.col("count")) / left(F.col("shorter"))).alias("weight"))
+
+
+def build_model(training: DataFrame, order: int = 3) -> tuple[Unigrams, DataFrame]:
+    """The automaton of the texts in ``training``: ``gram``, ``count`` and ``weight`` (NULL: no arcs lead on)."""
+    words = stored(word_counts(training), "word-counts")
+    n, kinds, once, twice = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1),
         F.count_if(F.col("count") == 2)).first()
-    return Unigrams(n, kinds, once / (once + 2 * twice) if once and twice else 0.5)
+    unigrams = Unigrams(n, kinds, once / (once + 2 * twice) if once and twice else 0.5)
+
+    frequent = number_filter(words.where(F.col("count") >= NGRAM_COUNT))
+    pairs_seen = number_filter(stored(frequent_pairs(training, frequent), "frequent-pairs"))
+    counts = stored(ngram_counts(training, pairs_seen, order), "ngram-counts")
+    lower = words.withColumn("p", (F.col("count") - unigrams.discount) / float(max(1, n)))
+    levels = []
+    for size in range(2, order + 1):
+        longer = counts.where(F.col("size") == size)
+        levels.append(_with_weights(lower, longer).drop("p"))
+        total = lower.select(F.col("gram").alias("first"), F.col("count").alias("total"))
+        lower = longer.join(total, "first").select(
+            F.xxhash64("first", "last").alias("gram"), "count", ((F.col("count") - DISCOUNT) / F.col("total")).alias("p"))
+    model = lower.select("gram", "count", F.lit(None).cast("double").alias("weight"))
+    for level in levels:
+        model = model.union(level)
+    return unigrams, stored(model, "language-model")
+
+
+def traverse(unigrams: Unigrams, words: np.ndarray, lengths: np.ndarray, grams: np.ndarray, counts: np.ndarray,
+             weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's count and its log-probability after the words before it; 0 for the start of a text.
+
+    ``grams`` are the known n-grams in ascending order, with their counts and weights.
+    """
+    def looked_up(numbers: np.ndarray, real: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        if not len(grams):
+            return np.zeros(len(numbers), np.int64), np.zeros(len(numbers))
+        at = np.minimum(np.searchsorted(grams, numbers), len(grams) - 1)
+        known = (grams[at] == numbers) & real
+        return np.where(known, counts[at], 0), np.where(known, weights[at], 0.0)
+
+    kinds, at = np.unique(words, return_inverse=True)
+    count, weight = (found[at] for found in looked_up(kinds))
+    pairs, has_pair, triples, has_triple = ngrams(words, lengths)
+    pair_count, pair_weight = looked_up(pairs, has_pair)
+    triple_count, _ = looked_up(triples, has_triple)
+
+    def after(shorter: np.ndarray, cost: np.ndarray, arc: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """The arc's log-probability where there is one, and else that of the shorter context at its cost."""
+        total = np.roll(context, 1)
+        return np.where(arc > 0, np.log10(np.maximum(arc - DISCOUNT, DISCOUNT) / np.maximum(total, 1)),
+                        shorter + np.roll(cost, 1))
+
+    score = after(unigrams.log_probability(count), weight, pair_count, count)
+    score = after(score, pair_weight, triple_count, pair_count)
+    return count, np.where(has_pair, score, 0.0)
+
+
+def _packed(words: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct words by falling frequency, and each word's place among them, byte by byte.
+
+    Most places are small, so their higher bytes are zeros that compress to nothing.
+    """
+    kinds, at, n = np.unique(words, return_inverse=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")
+    place = np.empty(len(kinds), dtype="<u4")
+    place[order] = np.arange(len(kinds))
+    return kinds[order].tobytes(), place[at].view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(kinds: bytes, places: bytes) -> np.ndarray:
+    at = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+    return np.frombuffer(kinds, np.int64)[at]
 
 
 def score_texts(docs: DataFrame, training: DataFrame, order: int = 3, id_col: str = "doc_id",
@@ -201,59 +285,54 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = 3, id_col: st
     if order not in (2, 3):
         raise ValueError("order must be 2 or 3")
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    training, docs = training.select(text), docs.select(F.col(id_col).alias("doc_id"), text)
-    counts = stored(word_counts(training), "word-counts")
-    unigrams = _unigrams(counts)
-
-    # At most 1 / share rows of each kind reach the driver.
-    common = counts.where(F.col("count") >= max(WORD_COUNT, WORD_SHARE * unigrams.n)).where(F.col("word") != END)
-    rows = [(END, next((r["count"] for r in counts.where(F.col("word") == END).collect()), 0)),
-            *sorted(((bytes(r["word"]), r["count"]) for r in common.collect()), key=lambda r: (-r[1], r[0]))]
-    codes = {word: code for code, (word, _) in enumerate(rows)}
-    grams = {(code,): n for code, (_, n) in enumerate(rows) if n}
-    least = max(NGRAM_COUNT, NGRAM_SHARE * unigrams.n)
-    frequent = {word: code for code, (word, n) in enumerate(rows) if n >= least}
-    shorter = np.array(sorted({0, *frequent.values()}), dtype=np.int64)
-    for n in range(2, order + 1):
-        found = ngram_counts(training, frequent, n, shorter).where(F.col("count") >= least).collect()
-        shorter = np.array(sorted(r["gram"] for r in found), dtype=np.int64)
-        mask = (1 << CODE_BITS) - 1
-        grams |= {tuple(r["gram"] >> CODE_BITS * k & mask for k in reversed(range(n))): r["count"] for r in found}
-        if not found:
-            break
-    built = build_automaton(unigrams, grams)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (codes, np.array([n for _, n in rows]), built.arcs, built.failures, built.start))
-    slots = math.log10(unigrams.n + unigrams.kinds + 1)
-
-    def rows_of(texts):
-        codes, seen, *states = shared.value
-        automaton = Automaton(*states)
-        add_one = np.log10(seen + 1) - slots
-        first = TaskContext.get().partitionId() << 40
-        for key, (doc_id, text) in enumerate(texts, first):
-            words = words_of(text)
-            path = [codes.get(word, -1) for word in words]
-            path.append(0)
-            ids = np.array(path)
-            ids = ids[ids >= 0]
-            yield key, None, 0, doc_id, len(path), int((seen[ids] > 0).sum()), float(add_one[ids].sum()), \
-                automaton.traverse(path)
-            for word, n in Counter(w for w, code in zip(words, path, strict=False) if code < 0).items():
-                yield key, xxhash.xxh64_intdigest(word, 42) - (1 << 63), n, None, None, None, None, None
-
-    # Stored, so that each text's own row and the rows of its rare words stay matched by their key.
-    parts = stored(map_rows(docs, "key long, word long, n long, doc_id long, n_tokens long, n_known long, "
-                                  "base_score double, score double", rows_of), "scored-parts")
-    number = F.xxhash64("word").bitwiseXOR(F.lit(-(1 << 63)))
-    count = F.coalesce("count", F.lit(0))
-    rare = (parts.where("word is not null").select("key", "word", "n")
-            .join(counts.select(number.alias("word"), "count"), "word", "left")
-            .groupBy("key").agg(F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("rare_known"),
-                                F.sum(F.col("n") * unigrams.add_one(count)).alias("rare_base"),
-                                F.sum(F.col("n") * unigrams.log_probability(count)).alias("rare_score")))
-    return (parts.where("word is null").join(rare, "key", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(unigrams.n).cast("long").alias("train_tokens"),
-        *[(F.col(c) + F.coalesce(r, F.lit(0.0))).alias(c)
-          for c, r in (("base_score", "rare_base"), ("score", "rare_score"))]))
+    unigrams, model = build_model(training.select(text), order)
+    shared = docs.sparkSession.sparkContext.broadcast(number_filter(model))
+
+    def packed(rows):
+        first = TaskContext.get().partitionId() << 32
+        for batch, (ids, words, lengths) in enumerate(_batches(rows, BATCH_WORDS), first):
+            kinds, places = _packed(words)
+            yield [batch], [{"ids": ids, "lengths": lengths.tolist(), "kinds": kinds, "places": places}]
+
+    def needed(rows):
+        for batch, texts in rows:
+            found = []
+            for words, lengths in _slices(_unpacked(texts["kinds"], texts["places"]), np.array(texts["lengths"])):
+                pairs, has_pair, triples, has_triple = ngrams(words, lengths)
+                found += [np.unique(part[_passes(shared.value, part)]) for part in (words, pairs[has_pair], triples[has_triple])]
+            grams = np.unique(np.concatenate(found))
+            yield np.full(len(grams), batch), grams
+
+    # Stored, so that the texts of a batch stay matched with the n-grams it needs.
+    batches = stored(map_columns(
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), text),
+        "batch long, texts struct<ids: array<long>, lengths: array<long>, kinds: binary, places: binary>", packed), "text-batches")
+    arcs = map_columns(batches, "batch long, gram long", needed).join(model, "gram").select(
+        "batch", "gram", "count", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for rows in batches:
+            start = 0
+            # A batch's texts follow its n-grams.
+            for end in np.flatnonzero(rows["gram"].is_null().to_numpy(zero_copy_only=False)).tolist():
+                held.append(rows.select(["gram", "count", "weight"]).slice(start, end - start))
+                grams, counts, weights = (c.to_numpy() for c in pa.Table.from_batches(held).columns)
+                held, start = [], end + 1
+                texts, done = rows["texts"][end].as_py(), 0
+                for words, lengths in _slices(_unpacked(texts["kinds"], texts["places"]), np.array(texts["lengths"])):
+                    count, found = traverse(unigrams, words, lengths, grams, counts, weights)
+                    starts = np.cumsum(lengths) - lengths
+                    base, known = unigrams.add_one(count), (count > 0).astype(np.int64)
+                    base[starts] = known[starts] = 0
+                    ids = texts["ids"][done:done + len(lengths)]
+                    done += len(lengths)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(ids, pa.int64()), pa.array(lengths - 1), pa.array(np.add.reduceat(known, starts)),
+                        pa.array(np.full(len(ids), unigrams.n)), pa.array(np.add.reduceat(base, starts)),
+                        pa.array(np.add.reduceat(found, starts))],
+                        ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            held.append(rows.select(["gram", "count", "weight"]).slice(start))
+
+    return (arcs.unionByName(batches, allowMissingColumns=True).repartition("batch").sortWithinPartitions("batch", F.col("gram").asc_nulls_last())
+            .mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

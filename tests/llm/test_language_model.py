@@ -2,33 +2,46 @@ import math
 import random
 from collections import Counter
 
-from marketlens.llm.language_model import CODE_BITS, Unigrams, build_automaton, score_texts, words_of
-
-
-def test_probabilities_after_each_context_add_up_to_one():
-    texts = [[1, 2, 3, 1, 2], [1, 2, 4], [3, 3, 3, 1], [2, 1, 2, 3]] * 3
-    counts: Counter = Counter()
-    for text in texts:
-        ids = (0, *text, 0)
-        counts.update((w,) for w in ids[1:])
-        counts.update(zip(ids, ids[1:], strict=False))
-        counts.update(zip(ids, ids[1:], ids[2:], strict=False))
-    n = sum(v for k, v in counts.items() if len(k) == 1)
-    model = build_automaton(Unigrams(n, 5, 0.5), {k: v for k, v in counts.items() if len(k) == 1 or v > 3})
-    for state in range(len(model.failures)):
+import numpy as np
+import xxhash
+
+from marketlens.llm.language_model import build_model, joined_numbers, score_texts, traverse, words_of
+
+
+def number(word: str) -> int:
+    return int(np.uint64(xxhash.xxh64_intdigest(word.encode(), 42)).view(np.int64))
+
+
+def test_probabilities_after_each_context_add_up_to_one(documents):
+    texts = ["a b c a b", "a b d", "c c c a", "b a b c"] * 3
+    unigrams, model = build_model(documents(list(enumerate(texts))).select("text"))
+    rows = sorted(model.collect(), key=lambda r: r["gram"])
+    grams, counts = (np.array([r[c] for r in rows]) for c in ("gram", "count"))
+    weights = np.array([r["weight"] or 0.0 for r in rows])
+    assert len(rows) > 5 + 5  # words, pairs and triples
+    words = ["", "a", "b", "c", "d"]
+    for context in [[""], *([x, y] for x in words for y in words[1:])]:
         total = 0.0
-        for code in (0, 1, 2, 3, 4):
-            at, p = state, 0.0
-            while at << CODE_BITS | code not in model.arcs:
-                p, at = p + model.failures[at][0], model.failures[at][1]
-            total += 10 ** (p + model.arcs[at << CODE_BITS | code][0])
-        at, p = state, 0.0
-        while at:
-            p, at = p + model.failures[at][0], model.failures[at][1]
-        total += 10 ** p * 0.5 * 5 / n  # the place of unseen words
+        for word in [*words, "unseen"]:
+            ids = np.array([number(w) for w in [*context, word]])
+            total += 10 ** traverse(unigrams, ids, np.array([len(ids)]), grams, counts, weights)[1][-1]
         assert math.isclose(total, 1, rel_tol=1e-9)
 
 
+def test_numbers_equal_those_of_spark(spark):
+    pairs = [(1, 2), (-5, 2**62), (0, 0), (-(2**63), -1)]
+    found = spark.createDataFrame(pairs, "a long, b long").selectExpr("a", "b", "xxhash64(a, b) AS n").collect()
+    for a, b, n in found:
+        assert joined_numbers(np.array([a]), np.array([b]))[0] == n
+
+
+def test_context_seen_a_few_times_counts_in_a_large_corpus(documents):
+    rows = [(n, "filler " * 50_000) for n in range(10)] + [(100 + n, "salt and pepper") for n in range(6)]
+    score = score_texts(documents([(1, "salt and pepper")]), documents(rows)).first()["score"]
+    # After the start, 6 of 16 texts go on with "salt"; each later word always follows the two before it.
+    assert math.isclose(score, math.log10(5.25 / 16) + 3 * math.log10(5.25 / 6))
+
+
 def chained(seed: int) -> str:
     """Text in which each word allows only four next ones, so that context tells something."""
     rng, word, words = random.Random(seed), 0, []
