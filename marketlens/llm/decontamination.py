@@ -1,10 +1,9 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
-1. Every n-gram of the test items is counted over all training documents.
-2. Of each few consecutive n-grams of an item, the rarest becomes a seed. So every item has seeds,
-   however often it leaked, and any unchanged run of ``ngram + window - 1`` words holds one.
-3. Seeds are joined with their occurrences in the documents, which carry the words around them.
-4. Each candidate passage is aligned with its item. The alignment tolerates replaced, added and
+1. Every n-gram of the test items is a seed. So a copy is found if any ``ngram`` words in a row are
+   unchanged, wherever they are and however often they or other parts of the item occur elsewhere.
+2. Seeds are joined with their occurrences in the documents, which carry the words around them.
+3. Each candidate passage is aligned with its item. The alignment tolerates replaced, added and
    dropped words, so edited and paraphrased copies score high and chance matches score low.
 
 The filter that keeps other n-grams out of the join is a bit map of fixed size. It lets some through
@@ -19,7 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.batches import map_rows, stored, texts
@@ -85,35 +84,6 @@ def item_ngrams(items: DataFrame, n: int) -> DataFrame:
     return map_rows(items, "item_id long, part int, words binary, at int, code long", rows_of)
 
 
-def ngram_counts(docs: DataFrame, codes: DataFrame, n: int) -> DataFrame:
-    """How often each of the n-grams in ``codes`` occurs in all documents: ``code``, ``count``."""
-    kept = docs.sparkSession.sparkContext.broadcast(_filter(codes))
-
-    def rows_of(rows):
-        found, size = [], 0
-        for _, text in rows:
-            grams = ngram_codes(word_codes(text), n)
-            found.append(grams[_passes(kept.value, grams)])
-            size += len(found[-1])
-            if size > 500_000:
-                yield from zip(*(x.tolist() for x in np.unique(np.concatenate(found), return_counts=True)))
-                found, size = [], 0
-        if size:
-            yield from zip(*(x.tolist() for x in np.unique(np.concatenate(found), return_counts=True)))
-
-    return (map_rows(docs, "code long, n long", rows_of).groupBy("code").agg(F.sum("n").alias("count"))
-            .join(codes.distinct(), "code", "left_semi"))
-
-
-def rare_seeds(grams: DataFrame, counts: DataFrame, window: int) -> DataFrame:
-    """The rarest of every ``window`` consecutive n-grams of an item."""
-    rated = grams.join(counts, "code", "left").fillna(0, ["count"])
-    ahead = Window.partitionBy("item_id", "part", "words").orderBy("at").rowsBetween(0, window - 1)
-    rarest = F.min(F.struct("count", "code", "at")).over(ahead)
-    return rated.select("item_id", "part", "words", rarest.alias("seed")).select(
-        "item_id", "part", "words", F.col("seed.at").alias("at"), F.col("seed.code").alias("code")).distinct()
-
-
 def seed_occurrences(docs: DataFrame, seeds: DataFrame, n: int) -> DataFrame:
     """Where the documents hold a seed, with the words around it: ``around`` starts at word ``start``."""
     kept = docs.sparkSession.sparkContext.broadcast(_filter(seeds))
@@ -157,7 +127,7 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
     return best / np.array([2 * len(words) for words in items])
 
 
-def contaminated(docs: DataFrame, items: DataFrame, ngram: int = 4, window: int = 4, threshold: float = 0.5,
+def contaminated(docs: DataFrame, items: DataFrame, ngram: int = 4, threshold: float = 0.5,
                  id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
                  item_text_col: str = "text") -> DataFrame:
     """Documents that hold a test item or most of it: ``doc_id``, ``item_id``, ``score``, ``position``.
@@ -169,8 +139,7 @@ def contaminated(docs: DataFrame, items: DataFrame, ngram: int = 4, window: int
     """
     docs = texts(docs, id_col, text_col)
     items = texts(items, item_id_col, item_text_col)
-    grams = stored(item_ngrams(items, ngram), "item-ngrams")
-    seeds = stored(rare_seeds(grams, ngram_counts(docs, grams.select("code"), ngram), window), "seeds")
+    seeds = stored(item_ngrams(items, ngram).distinct(), "seeds")
     begin = F.col("found") - F.col("at")
     candidates = (seed_occurrences(docs, seeds.select("code"), ngram).join(seeds, "code")
                   .withColumn("begin", begin)

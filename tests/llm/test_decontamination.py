@@ -41,6 +41,20 @@ def test_finds_exact_and_edited_copies_only(spark, documents, prose):
     assert pairs[100, 2] == 1 and 0.6 < pairs[102, 3] < 1
 
 
+def test_finds_copies_with_a_change_every_few_words(spark, documents, prose):
+    items = [(n, prose(1000 + n, 4)) for n in range(3)]
+    rows = [(n, prose(n, 30)) for n in range(20)] + [(50, items[0][1])]  # a full copy makes no edited one harder to find
+    for item_id, text in items:
+        for every in (5, 6, 7):
+            words = text.split()
+            for k in [*range(every - 1, len(words), every), len(words) - 2]:
+                words[k] = "changed"
+            rows.append((100 * every + item_id, f"{prose(2000 + every, 3)} {' '.join(words)} {prose(3000 + every, 3)}"))
+    found = contaminated(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {
+        (50, 0), *((100 * every + n, n) for every in (5, 6, 7) for n in range(3))}
+
+
 def test_odd_rows(spark, odd, nothing):
     items = spark.createDataFrame([(1, "Twice. The same row. Delivered again."), (None, "word word word word word")],
                                   "item_id long, text string")
