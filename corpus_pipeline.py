@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import decontamination, packing, quality, secrets, simhash
-from marketlens.llm.batches import stored
+from marketlens.llm.batches import keyed, row_key, stored, without_rows
 from marketlens.llm.queries import read
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects; rows without an id can't be looked up and stay."""
-    scores = quality.score_quality(docs, read(spark, folder, "labels"))
-    rejected = scores.where("score < 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that the quality classifier rejects. Each row is judged by its own text."""
+    keys = docs.select("doc_id", row_key().alias("row_key")).distinct()
+    labels = read(spark, folder, "labels").join(keys, "doc_id").drop("doc_id").withColumnRenamed("row_key", "doc_id")
+    scores = quality.score_quality(keyed(docs), labels)
+    return without_rows(docs, scores.where("score < 0.5").select(F.col("doc_id").alias("row_key")).distinct())
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

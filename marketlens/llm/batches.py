@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -82,3 +82,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Just the id and the text (NULL: empty), so no other column can clash with what operators add."""
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A number that tells rows apart where ids are missing or shared; never NULL, and equal for a repeated row."""
+    return F.xxhash64(id_col, text_col)
+
+
+def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The texts of ``docs`` under their row keys: ``doc_id`` and ``text``."""
+    return docs.select(row_key(id_col, text_col).alias("doc_id"), F.col(text_col).alias("text"))
+
+
+def without_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` less the rows whose key is among the ``row_key`` of ``keys``."""
+    return docs.join(keys, row_key(id_col, text_col) == keys["row_key"], "left_anti")

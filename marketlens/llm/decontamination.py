@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.batches import map_rows, stored, texts
+from marketlens.llm.batches import keyed, map_rows, stored, texts, without_rows
 
 #: Bits of the filter's index: 4 million bits, half a megabyte.
 FILTER_BITS = 22
@@ -167,7 +167,8 @@ def contaminated(docs: DataFrame, items: DataFrame, ngram: int = 4, threshold: f
             .select("doc_id", "item_id", "best.score", (-F.col("best.back")).alias("position")))
 
 
-def without_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The documents that hold no test item, with all their columns. Rows without an id stay."""
-    found = contaminated(docs, items, **options).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         **options) -> DataFrame:
+    """The documents that hold no test item, with all their columns. Each row is judged by its own text."""
+    found = contaminated(keyed(docs, id_col, text_col), items, **options)
+    return without_rows(docs, found.select(F.col("doc_id").alias("row_key")).distinct(), id_col, text_col)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.batches import map_rows, stored, texts
+from marketlens.llm.batches import keyed, map_rows, row_key, stored, texts, without_rows
 from marketlens.llm.components import smallest_reachable
 
 #: Shingles hashed at once, so that a very long text needs no more memory than this.
@@ -94,9 +94,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, se
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """The documents with the smallest id of their near-duplicate group, with all their columns.
+    """Exactly one row of each near-duplicate group, with all its columns: the one with the smallest id.
 
-    Rows without an id cannot be told apart and all stay.
+    A row without an id stays only if no row of its group has one.
     """
-    copies = near_duplicates(docs, shingle, max_distance).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies.distinct(), "doc_id", "left_anti").select(docs.columns)
+    groups = near_duplicates(keyed(docs), shingle, max_distance).groupBy(F.col("doc_id").alias("row_key")).agg(
+        F.min("component_id").alias("component"), F.count("*").alias("n"))
+    ids = docs.select(row_key().alias("row_key"), "doc_id").distinct()
+    rows = stored(groups.join(ids, "row_key"), "grouped-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "n")).alias("first")
+    kept = stored(rows.groupBy("component").agg(first).select("component", "first.row_key", "first.n"), "kept-rows")
+    copies = rows.join(kept.select("component", F.col("row_key").alias("kept")), "component").where("row_key != kept")
+    # A row that was delivered more than once is its own copy.
+    repeated = kept.where("n > 1").select("row_key")
+    once = docs.join(repeated, row_key() == repeated["row_key"], "left_semi").withColumn("_row_key", row_key())
+    return (without_rows(docs, copies.select("row_key").union(repeated))
+            .union(once.dropDuplicates(["_row_key"]).drop("_row_key")))

@@ -55,6 +55,13 @@ def test_finds_copies_with_a_change_every_few_words(spark, documents, prose):
         (50, 0), *((100 * every + n, n) for every in (5, 6, 7) for n in range(3))}
 
 
+def test_rows_are_dropped_by_their_own_text(spark, documents, prose):
+    item = prose(1, 4)
+    docs = documents([(None, item), (1, item), (1, prose(2, 9)), (None, prose(3, 9))])
+    kept = without_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {(1, prose(2, 9)), (None, prose(3, 9))}
+
+
 def test_odd_rows(spark, odd, nothing):
     items = spark.createDataFrame([(1, "Twice. The same row. Delivered again."), (None, "word word word word word")],
                                   "item_id long, text string")

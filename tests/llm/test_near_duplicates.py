@@ -77,10 +77,18 @@ def test_odd_rows(odd, nothing):
     assert by_id[None]["component_id"] is None
     kept = keep_one_of_each_group(odd)
     assert kept.columns == odd.columns
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "4", "5", "5", "6", "7", "None"]
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "4", "5", "6", "7", "None"]
     assert near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_ids(documents, prose):
+    a, b, c = (prose(n, 20) for n in range(3))
+    rows = [(None, a), (None, a), (3, a), (7, b), (7, c), (8, c), (None, "no other text is like this one")]
+    kept = keep_one_of_each_group(documents(rows)).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == sorted(
+        [("3", a), ("7", b), ("7", c), ("None", rows[-1][1])])
+
+
 def test_slices_change_nothing(monkeypatch, prose):
     text = prose(1, 50)
     whole = simhash(text)
