@@ -82,7 +82,7 @@ def scan(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
     After ``d`` of ``D`` rotated columns, the partial squared distance times ``D/d`` estimates the
     whole. A candidate goes if its estimate exceeds the query's bound by a factor of over
     ``(1 + doubt / sqrt(d)) ** 2``; larger ``doubt`` abandons fewer. The bound is the ``k``-th smallest
-    distance among a first few candidates that are measured in full.
+    distance among a first few candidates that are measured in full; those ``k`` are never abandoned.
     """
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
@@ -91,10 +91,12 @@ def scan(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
     width, found = turned.shape[0], []
     first = np.linspace(0, len(ids) - 1, min(len(ids), 64 * k), dtype=np.int64)
     for query_id, query, goal in zip(query_ids.tolist(), _unit(queries), wanted, strict=True):
-        start = first[ids[first] != query_id]
+        start, sure = first[ids[first] != query_id], np.zeros(len(ids), dtype=bool)
         if len(start) >= k:
             gaps = turned[:, start] - goal[:, None]
-            bound = np.partition((gaps * gaps).sum(axis=0), k - 1)[k - 1] + 1e-9
+            whole = (gaps * gaps).sum(axis=0)
+            nearest = np.argpartition(whole, k - 1)[:k]
+            bound, sure[start[nearest]] = whole[nearest].max() + 1e-9, True
         else:
             bound = np.inf
         alive, partial = np.flatnonzero(ids != query_id), 0.0
@@ -104,7 +106,7 @@ def scan(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
             partial = partial + np.einsum("ij,ij->j", gaps, gaps)
             seen = min(width, at + columns)
             slack = (1 + doubt / seen ** 0.5) ** 2 if seen < width else 1 + 1e-9
-            stay = partial * (width / seen) <= bound * slack
+            stay = (partial * (width / seen) <= bound * slack) | sure[alive]
             alive, partial = alive[stay], partial[stay]
         # The same sum for equal vectors, so that ties are exact and go to the smaller id.
         score = (units[alive] * query).sum(axis=1)

@@ -1,6 +1,6 @@
 import numpy as np
 
-from marketlens.llm.vector_search import nearest_neighbours
+from marketlens.llm.vector_search import nearest_neighbours, scan
 
 
 def brute(vectors: dict[int, list[float]], query: int, k: int) -> list[int]:
@@ -33,3 +33,9 @@ def test_odd_vectors(spark):
     assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 1), (2, 6), (3, 8)]
     assert np.allclose([r["score"] for r in found], [1, 0.5 ** 0.5, -1])
     assert nearest_neighbours(rows.where("false"), "vec_id = 0").count() == 0
+
+
+def test_candidates_that_set_the_bound_stay():
+    axes = np.eye(64)  # all of the distance lies in the first columns, so early estimates are far too high
+    found = scan(np.array([0]), axes[:1], np.array([1, 2]), axes[1:3], axes, k=2)
+    assert [row[:2] for row in found] == [(0, 1), (0, 2)]
