@@ -79,7 +79,7 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
-    return sharding.assign_shards(read(spark, folder, "documents").select("doc_id"), SHARDS)
+    return sharding.assign_shards(read(spark, folder, "documents"), SHARDS).select("doc_id", "shard")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from marketlens.llm.queries import document_shards
 from marketlens.llm.sharding import assign_shards, lookup_table, write_shards
 
 SHARDS = [f"s{n}" for n in range(10)]
@@ -26,3 +27,8 @@ def test_every_row_gets_a_shard(documents, odd, nothing, tmp_path):
     assert assign_shards(nothing, SHARDS).count() == 0
     write_shards(odd, str(tmp_path / "out"), SHARDS, files_per_shard=2)
     assert odd.sparkSession.read.parquet(str(tmp_path / "out")).count() == odd.count()
+
+
+def test_rows_without_an_id_are_spread(spark, documents, tmp_path):
+    documents([(None, f"text {n}") for n in range(200)]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert document_shards(spark, str(tmp_path)).select("shard").distinct().count() > 50
