@@ -1,6 +1,7 @@
 """Removal of passages that repeat across documents, by sliding sentence spans.
 
-Every run of ``run`` consecutive sentences is hashed, and so is a shorter run that is long in words.
+Every run of ``run`` consecutive sentences is hashed, and so is a shorter run that is
+long enough in words to be removed by itself.
 Equal spans are joined over the whole corpus; the first in order of document and position stays, and
 sentences covered by any other one go.
 """
@@ -51,7 +52,7 @@ def span_hashes(parts: list[str], run: int, long_words: int) -> list[tuple[int,
     return spans
 
 
-def repeated_spans(docs: DataFrame, run: int = 3, long_words: int = 40) -> DataFrame:
+def repeated_spans(docs: DataFrame, run: int = 3, long_words: int = 25) -> DataFrame:
     """Every span that is not the first of its kind: ``doc_id``, ``at``, ``n``, ``h1``, ``h2``."""
     def rows_of(rows):
         for doc_id, text in rows:
@@ -69,7 +70,7 @@ def repeated_spans(docs: DataFrame, run: int = 3, long_words: int = 40) -> DataF
             .where(F.struct("doc_id", "place") != F.col("first")).select("doc_id", "place", "h1", "h2"))
 
 
-def remove_repeated_passages(docs: DataFrame, run: int = 3, long_words: int = 40, min_words: int = 25,
+def remove_repeated_passages(docs: DataFrame, run: int = 3, min_words: int = 25,
                              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, the ``text`` that stays, ``n_sentences`` and ``removed``, the numbers of removed sentences.
 
@@ -79,7 +80,7 @@ def remove_repeated_passages(docs: DataFrame, run: int = 3, long_words: int = 40
     doesn't remove itself.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    marks = (repeated_spans(docs, run, long_words).groupBy("doc_id")
+    marks = (repeated_spans(docs, run, min_words).groupBy("doc_id")
              .agg(F.collect_set(F.struct("place", "h1")).alias("marks")))  # bounded by one document's length
 
     def rows_of(rows):
@@ -91,7 +92,7 @@ def remove_repeated_passages(docs: DataFrame, run: int = 3, long_words: int = 40
             covered = np.zeros(len(spans) + 1, dtype=bool)
             if marked:
                 parts = [text[a:b] for a, b in spans]
-                own = {(at * 4 + n, h1) for at, n, h1, _ in span_hashes(parts, run, long_words)}
+                own = {(at * 4 + n, h1) for at, n, h1, _ in span_hashes(parts, run, min_words)}
                 for mark in marked:
                     if (mark["place"], mark["h1"]) in own:  # not of another text with the same id
                         covered[mark["place"] // 4:mark["place"] // 4 + mark["place"] % 4] = True

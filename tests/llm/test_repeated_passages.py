@@ -16,6 +16,13 @@ def test_keeps_the_first_copy_of_a_passage(documents, prose):
     assert all(found[n]["text"] == text[n] for n in (30, 40, 41))
 
 
+def test_removes_a_single_sentence_that_is_long_enough(documents, prose):
+    enough, short = "Gamma " * 24 + "end.", "Delta " * 23 + "end."
+    rows = [(n, f"{prose(n, 4)} {enough} {prose(10 + n, 4)} {short} {prose(20 + n, 4)}") for n in range(2)]
+    found = {r["doc_id"]: r["removed"] for r in remove_repeated_passages(documents(rows)).collect()}
+    assert found == {0: [], 1: [4]}
+
+
 def test_odd_rows(odd, nothing):
     rows = {(r["doc_id"], r["text"]) for r in remove_repeated_passages(odd).collect()}
     assert rows == {(r["doc_id"], r["text"]) for r in odd.collect()}
