@@ -26,7 +26,7 @@ BASE = {
 }
 #: Parts that mean something only together.
 PARTS = {
-    "key": (r"(?<![A-Za-z0-9+/=_.-])(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/_.-])",
+    "key": (r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?!\.?[A-Za-z0-9+/_-])",
             0, 40),
     "identifier": (r"""(?i:client_?id|account_?id|user_?name|login)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]+)""", 1, 3),
     "endpoint": (r"[a-z][a-z0-9+]{1,9}://[A-Za-z0-9._:/-]+", 0, 8),
