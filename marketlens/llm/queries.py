@@ -6,12 +6,15 @@ Each takes a session and the folder that holds the tables ``documents``, ``label
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    decontamination, language_model, packing, pseudonyms, quality, secrets, sharding, simhash, substring_dedup,
-    vector_search)
+    decontamination, language_model, mixing, packing, periodic_runs, pseudonyms, quality, secrets, sharding, simhash,
+    substring_dedup, vector_codes, vector_search)
+from marketlens.llm.batches import stored
 
 SHARDS = tuple(f"shard-{n:03d}" for n in range(256))
 
@@ -90,3 +93,42 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector among all vectors."""
     return vector_search.nearest_neighbours(read(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def repeating_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches that repeat with a fixed period in every document: how many, the strongest, and digests.
+
+    The strongest has the most periods; ties go to the earliest, then to the shortest period.
+    """
+    found = periodic_runs.periodic_runs(docs)
+    # Quotients of word counts differ by more than a double's rounding in texts of up to 50 million words.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"),
+        r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document goes into a mix as large as the corpus, its sources weighing 5, 2, 1 in turn."""
+    counted = mixing.count_words(read(spark, folder, "documents"))
+    weights = dict(zip(mixing.source_sizes(counted), itertools.cycle((5, 2, 1))))
+    return mixing.mix_sources(counted, weights)
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as eight codes of sixteen, with its error, its label's error and a digest of the codebooks."""
+    vectors = read(spark, folder, "embeddings")
+    codebooks, coded = vector_codes.compress_vectors(vectors)
+    coded = stored(coded, "vector-codes")
+    per_label = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    own = coded.withColumnRenamed("label", "own")
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return own.join(per_label, own["own"].eqNullSafe(per_label["label"])).select(
+        "vec_id", code.alias("code"), "error", "label_error",
+        F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
