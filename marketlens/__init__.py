@@ -7,4 +7,7 @@ that answer where the business makes money and which customers it may lose.
 
 from marketlens.settings import DEFAULT_SETTINGS, RunSettings
 
+#: Stored tables of another version count as missing. Raise it when a rule changes.
+__version__ = "0.3.0"
+
 __all__ = ["RunSettings", "DEFAULT_SETTINGS"]

@@ -12,20 +12,22 @@ time stamped on written rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
-    analysis, attribution, cleaning, cohorts, currency, customers, history, quality, refresh, reports)
-from marketlens.plans.pipeline import Pipeline, delivered_sales
+    analysis, attribution, cleaning, cohorts, currency, customers, delivery_gate, history, quality, refresh, reports)
+from marketlens.plans.pipeline import Pipeline
 from marketlens.schemas import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES_ORDERS
 from marketlens.settings import DEFAULT_SETTINGS, RunSettings
-from marketlens.sources import deliveries
+from marketlens.sources import deliveries, inference, storage
 from marketlens.sources.landing import land_customers, land_products, table_path
 from marketlens.sources.warehouse import Warehouse
 
 
 def _p(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> Pipeline:
-    return Pipeline.from_folder(spark, folder, settings, _wh(spark, folder, settings))
+    return Pipeline.from_folder(spark, folder, settings)
 
 
 def _wh(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> Warehouse:
@@ -36,18 +38,18 @@ def _wh(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTIN
 
 def load_raw_sales_orders(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Land every sales file that has the declared schema; the raw table of sales files names the refused ones."""
-    wh = _wh(spark, folder, settings)
-    return wh.replace(delivered_sales(spark, folder, wh), "raw", "SALES_ORDERS")
+    p = _p(spark, folder, settings)
+    return p.warehouse.store("raw", "SALES_ORDERS", lambda: p.sources.sales_orders)
 
 
 def load_raw_customers(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    landed = land_customers(spark.read.parquet(table_path(folder, "customers")))
-    return _wh(spark, folder, settings).replace(landed, "raw", "CUSTOMERS")
+    p = _p(spark, folder, settings)
+    return p.warehouse.store("raw", "CUSTOMERS", lambda: p.raw_customers)
 
 
 def load_raw_products(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    landed = land_products(spark.read.parquet(table_path(folder, "products")))
-    return _wh(spark, folder, settings).replace(landed, "raw", "PRODUCTS")
+    p = _p(spark, folder, settings)
+    return p.warehouse.store("raw", "PRODUCTS", lambda: p.raw_products)
 
 
 def load_csv_deliveries(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -66,6 +68,22 @@ def load_csv_deliveries(spark: SparkSession, folder: str, settings: RunSettings
     return landed
 
 
+def load_undeclared_csv(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Land the CSV files of every folder in ``folder`` as one raw table each, and report the types found.
+
+    The tables are named after their folders, with ``INFERRED_`` before.
+    """
+    wh, report = _wh(spark, folder, settings), []
+    for name in sorted(storage.list_names(spark, folder)):
+        table = inference.read_text(spark, f"{folder.rstrip('/')}/{name}")
+        types = inference.infer_types(table)
+        if types:
+            wh.replace(inference.typed(table, types), "raw", f"INFERRED_{name.upper()}")
+        report += [(name, column, kind, values) for column, (kind, values) in types.items()]
+    return spark.createDataFrame(
+        report, "table_name string, column_name string, inferred_type string, filled_values bigint")
+
+
 def detect_header_rows(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     p = _p(spark, folder, settings)
     return quality.detect_header_rows(p.sources.sales_orders, p.sources.customers, p.sources.products)
@@ -81,15 +99,18 @@ def date_format_profile(spark: SparkSession, folder: str, settings: RunSettings
 
 
 def stage_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).staged_sales, "staging", "SALES_ORDERS")
+    p = _p(spark, folder, settings)
+    return p.warehouse.store("staging", "SALES_ORDERS", lambda: p.staged_sales)
 
 
 def stage_customers(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).staged_customers, "staging", "CUSTOMERS")
+    p = _p(spark, folder, settings)
+    return p.warehouse.store("staging", "CUSTOMERS", lambda: p.staged_customers)
 
 
 def stage_products(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).staged_products, "staging", "PRODUCTS")
+    p = _p(spark, folder, settings)
+    return p.warehouse.store("staging", "PRODUCTS", lambda: p.staged_products)
 
 
 def preview_table(spark: SparkSession, folder: str, n: int = 10,
@@ -98,6 +119,19 @@ def preview_table(spark: SparkSession, folder: str, n: int = 10,
     return _p(spark, folder, settings).staged_sales.limit(n)
 
 
+def delivery_quality_gate(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Check every day's sales against earlier days; sort rows into published and held-back tables.
+
+    Set ``hold_back_deliveries`` in the settings to keep held-back days out of clean sales and all that follows.
+    """
+    p = _p(spark, folder, settings)
+    p.warehouse.store("staging", "PUBLISHED_SALES_ORDERS", lambda: delivery_gate.published_sales(
+        p.staged_sales, p.delivery_checks))
+    p.warehouse.store("staging", "HELD_BACK_SALES_ORDERS", lambda: delivery_gate.held_back_sales(
+        p.staged_sales, p.delivery_checks))
+    return p.delivery_checks
+
+
 # Cleaning ------------------------------------------------------------------
 
 def audit_staged_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -109,22 +143,24 @@ def clean_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAUL
 
 
 def clean_customers(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).clean_customers, "clean", "CUSTOMERS")
+    p = _p(spark, folder, settings)
+    return p.warehouse.store("clean", "CUSTOMERS", lambda: p.clean_customers)
 
 
 def clean_products(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).clean_products, "clean", "PRODUCTS")
+    p = _p(spark, folder, settings)
+    return p.warehouse.store("clean", "PRODUCTS", lambda: p.clean_products)
 
 
 def quarantine_rejected_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    rejected = cleaning.quarantine_rejected_sales(_p(spark, folder, settings).staged_sales)
-    return _wh(spark, folder, settings).replace(rejected, "clean", "REJECTED_SALES_ORDERS")
+    p = _p(spark, folder, settings)
+    return p.warehouse.store("clean", "REJECTED_SALES_ORDERS", lambda: cleaning.quarantine_rejected_sales(p.staged_sales))
 
 
 def quarantine_rejected_dimensions(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     p = _p(spark, folder, settings)
-    rejected = cleaning.quarantine_rejected_dimensions(p.sources.customers, p.sources.products)
-    return _wh(spark, folder, settings).replace(rejected, "clean", "REJECTED_DIMENSIONS")
+    return p.warehouse.store("clean", "REJECTED_DIMENSIONS", lambda: cleaning.quarantine_rejected_dimensions(
+        p.sources.customers, p.sources.products))
 
 
 def verify_clean_sales(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -154,7 +190,8 @@ def approx_rfm_thresholds(spark: SparkSession, folder: str, settings: RunSetting
 
 
 def dim_customer_segments(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _wh(spark, folder, settings).replace(_p(spark, folder, settings).dim, "analytics", "DIM_CUSTOMER_SEGMENTS")
+    p = _p(spark, folder, settings)
+    return p.warehouse.store("analytics", "DIM_CUSTOMER_SEGMENTS", lambda: p.dim)
 
 
 def verify_customer_segments(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -179,8 +216,8 @@ def dimension_key_fanout(spark: SparkSession, folder: str, settings: RunSettings
 
 def _mart(spark: SparkSession, folder: str, name: str, settings: RunSettings) -> DataFrame:
     p = _p(spark, folder, settings)
-    source = p.dim if name in ("mart_customer_segments", "mart_retention_metrics") else p.fact
-    return _wh(spark, folder, settings).replace(refresh.MARTS[name](source, p.settings), "mart", name.upper())
+    return p.warehouse.store("mart", name.upper(), lambda: refresh.MARTS[name](
+        p.dim if name in refresh.CUSTOMER_MARTS else p.fact, p.settings))
 
 
 def mart_regional_performance(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -334,9 +371,10 @@ def _rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_in_usd(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Clean sales in US dollars; sales without a rate are counted per currency in a table beside it."""
-    wh, sales = _wh(spark, folder, settings), _p(spark, folder, settings).clean_sales
-    converted = wh.replace(currency.sales_in_usd(sales, _rates(spark, folder)), "analytics", "SALES_IN_USD")
-    wh.replace(currency.sales_without_rate(converted), "analytics", "SALES_WITHOUT_RATE")
+    p = _p(spark, folder, settings)
+    converted = p.warehouse.store("analytics", "SALES_IN_USD", lambda: currency.sales_in_usd(
+        p.clean_sales, _rates(spark, folder)))
+    p.warehouse.store("analytics", "SALES_WITHOUT_RATE", lambda: currency.sales_without_rate(converted))
     return converted
 
 
@@ -350,16 +388,20 @@ def segment_migration(spark: SparkSession, folder: str, settings: RunSettings =
 
 # Warehouse -----------------------------------------------------------------
 
-def _landed_warehouse(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> Warehouse:
-    wh = _wh(spark, folder, settings)
-    load_raw_sales_orders(spark, folder, settings)
-    load_raw_customers(spark, folder, settings)
-    load_raw_products(spark, folder, settings)
-    return wh
+def refresh_warehouse(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Bring every table up to date and publish them together; return their row counts."""
+    return refresh.refresh_warehouse(_p(spark, folder, settings)).drop("rebuilt")
 
 
-def refresh_warehouse(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return refresh.refresh_warehouse(_landed_warehouse(spark, folder, settings))
+def refresh_changed_tables(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Like ``refresh_warehouse``, and tell which tables a change since the last refresh reached.
+
+    Replaced versions that this process wrote are removed an hour after they were written.
+    """
+    p = _p(spark, folder, settings)
+    refreshed = refresh.refresh_warehouse(p)
+    p.warehouse.expire(dt.timedelta(hours=1))
+    return refreshed
 
 
 def layer_row_counts(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -368,10 +410,9 @@ def layer_row_counts(spark: SparkSession, folder: str, settings: RunSettings = D
 
 
 def export_mart_csv(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    wh = _landed_warehouse(spark, folder, settings)
-    if not wh.run_complete():
-        refresh.refresh_warehouse(wh)
-    return refresh.export_mart_csv(wh)
+    p = _p(spark, folder, settings)
+    refresh.refresh_warehouse(p)
+    return refresh.export_mart_csv(p.warehouse)
 
 
 # Incremental ---------------------------------------------------------------

@@ -8,52 +8,64 @@ files. ``refresh`` in ``plans.refresh`` writes every layer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans import cleaning, customers, fact, staging
+from marketlens.plans import cleaning, customers, delivery_gate, fact, staging
 from marketlens.schemas import RAW_SALES_ORDERS
 from marketlens.settings import DEFAULT_SETTINGS, RunSettings
 from marketlens.sources.landing import (SourceTables, check_sales_files, land_customers, land_products,
-                                        land_sales_orders, read_sources, table_path)
+                                        land_sales_orders, table_path)
 from marketlens.sources.warehouse import Warehouse
 
 
-def delivered_sales(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+def delivered_sales(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataFrame:
     """Raw sales rows of every delivered file with the declared schema.
 
-    With a warehouse, files are checked once per delivery. Its raw table of sales files also tells which
-    ones were refused.
+    Files are checked once per delivery. The raw table of sales files also tells which ones were refused.
     """
-    if warehouse and warehouse.is_complete("raw", "SALES_FILES"):
-        checked = [tuple(row) for row in warehouse.read("raw", "SALES_FILES").collect()]
-    else:
-        checked = check_sales_files(spark, table_path(folder, "sales_orders"))
-        if warehouse:
-            warehouse.replace(spark.createDataFrame(checked, "file string, accepted boolean").coalesce(1),
-                              "raw", "SALES_FILES")
-    return land_sales_orders(spark, [file for file, accepted in checked if accepted])
+    checked = warehouse.store("raw", "SALES_FILES", lambda: check_sales_files(spark, table_path(folder, "sales_orders")))
+    accepted = [row["file"] for row in checked.where("accepted").select("file").collect()]
+    return land_sales_orders(spark, accepted)
+
+
+class DeliveredTables:
+    """The delivered tables of a folder, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse):
+        self.spark, self.folder, self.warehouse = spark, folder, warehouse
+
+    @cached_property
+    def sales_orders(self) -> DataFrame:
+        return delivered_sales(self.spark, self.folder, self.warehouse)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.folder, "customers"))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.folder, "products"))
 
 
 class Pipeline:
-    def __init__(self, sources: SourceTables, settings: RunSettings = DEFAULT_SETTINGS,
+    def __init__(self, sources: SourceTables | DeliveredTables, settings: RunSettings = DEFAULT_SETTINGS,
                  warehouse: Warehouse | None = None):
         self.sources = sources
         self.settings = settings
         self.warehouse = warehouse
 
-    def _stored(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        return self.warehouse.replace(df, layer, name) if self.warehouse else df
+    def _stored(self, layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return self.warehouse.store(layer, name, build) if self.warehouse else build()
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str,
-                    settings: RunSettings = DEFAULT_SETTINGS,
-                    warehouse: Warehouse | None = None) -> "Pipeline":
-        src = read_sources(spark, folder)
-        sales = delivered_sales(spark, folder, warehouse)
-        return cls(SourceTables(sales, src.customers, src.products), settings, warehouse)
+    def from_folder(cls, spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> "Pipeline":
+        """The layers over a folder of delivered tables, with that folder's warehouse."""
+        warehouse = Warehouse.for_source(spark, folder, settings)
+        return cls(DeliveredTables(spark, folder, warehouse), settings, warehouse)
 
     def with_sales(self, sales: DataFrame, settings: RunSettings | None = None) -> "Pipeline":
         return Pipeline(SourceTables(sales, self.sources.customers, self.sources.products),
@@ -86,10 +98,20 @@ class Pipeline:
     def staged_products(self) -> DataFrame:
         return staging.stage_products(self.raw_products, self.settings.run_ts)
 
+    @cached_property
+    def delivery_checks(self) -> DataFrame:
+        return self._stored("staging", "DELIVERY_CHECKS", lambda: delivery_gate.check_deliveries(self.staged_sales))
+
+    def _clean_sales(self) -> DataFrame:
+        staged = self.staged_sales
+        if self.settings.hold_back_deliveries:
+            staged = delivery_gate.published_sales(staged, self.delivery_checks)
+        return cleaning.clean_sales(staged, self.settings.run_ts)
+
     # clean
     @cached_property
     def clean_sales(self) -> DataFrame:
-        return self._stored(cleaning.clean_sales(self.staged_sales, self.settings.run_ts), "clean", "SALES_ORDERS")
+        return self._stored("clean", "SALES_ORDERS", self._clean_sales)
 
     @cached_property
     def clean_customers(self) -> DataFrame:
@@ -102,8 +124,8 @@ class Pipeline:
     # analytics
     @cached_property
     def fact(self) -> DataFrame:
-        joined = fact.fact_sales(self.clean_sales, self.clean_products, self.clean_customers, self.settings.run_ts)
-        return self._stored(joined, "analytics", "FACT_SALES")
+        return self._stored("analytics", "FACT_SALES", lambda: fact.fact_sales(
+            self.clean_sales, self.clean_products, self.clean_customers, self.settings.run_ts))
 
     @cached_property
     def metrics(self) -> DataFrame:

@@ -6,7 +6,7 @@ writes or changes a table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,19 +36,25 @@ def detect_header_rows(sales: DataFrame, customers: DataFrame, products: DataFra
                            one("PRODUCTS", products)])
 
 
+#: Defects that a staged sales row can have by itself.
+DEFECTS: dict[str, Callable[[], Column]] = {
+    "null_dates": lambda: F.col("order_date").isNull(),
+    "null_customers": lambda: F.col("customer_id").isNull(),
+    "null_products": lambda: F.col("product_id").isNull(),
+    "null_quantities": lambda: F.col("quantity").isNull(),
+    "null_discounts": lambda: F.col("discount_pct").isNull(),
+    "null_prices": lambda: F.col("unit_price_local").isNull(),
+    "negative_quantities": lambda: F.col("quantity") < 0,
+    "zero_prices": lambda: F.col("unit_price_local") == 0,
+}
+
+
 def audit_staged_sales(staged: DataFrame) -> DataFrame:
     """Defect counts before cleaning; duplicates count every NULL id and extra copy."""
     return staged.agg(
         F.count(F.lit(1)).alias("total_records"),
         (F.count(F.lit(1)) - F.count_distinct("order_id")).alias("duplicate_order_ids"),
-        _count_where(F.col("order_date").isNull()).alias("null_dates"),
-        _count_where(F.col("customer_id").isNull()).alias("null_customers"),
-        _count_where(F.col("product_id").isNull()).alias("null_products"),
-        _count_where(F.col("quantity").isNull()).alias("null_quantities"),
-        _count_where(F.col("discount_pct").isNull()).alias("null_discounts"),
-        _count_where(F.col("unit_price_local").isNull()).alias("null_prices"),
-        _count_where(F.col("quantity") < 0).alias("negative_quantities"),
-        _count_where(F.col("unit_price_local") == 0).alias("zero_prices"),
+        *[_count_where(found()).alias(name) for name, found in DEFECTS.items()],
     )
 
 

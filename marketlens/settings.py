@@ -8,8 +8,7 @@ one fixed ``as_of`` date, and every table written in a run carries the same
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
-
+from dataclasses import dataclass, replace
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -25,6 +24,7 @@ class RunSettings:
         low / medium / high spenders and occasional / regular / frequent buyers.
     recency_days: upper limits (inclusive) of the Active, Cooling and At Risk bands.
     discount_edges: upper limits (inclusive) of the 1-10%, 11-20% and 21-30% bands.
+    hold_back_deliveries: whether a day's sales with unusually many defects stay out of clean sales.
     """
 
     as_of: dt.date = DEFAULT_AS_OF
@@ -32,11 +32,10 @@ class RunSettings:
     spend_percentiles: tuple[float, float] = (0.33, 0.67)
     recency_days: tuple[int, int, int] = (30, 90, 180)
     discount_edges: tuple[float, float, float] = (0.10, 0.20, 0.30)
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
+    hold_back_deliveries: bool = False
 
     def with_as_of(self, as_of: dt.date) -> "RunSettings":
-        return RunSettings(as_of, self.run_ts, self.spend_percentiles,
-                           self.recency_days, self.discount_edges)
+        return replace(self, as_of=as_of)
 
 
 DEFAULT_SETTINGS = RunSettings()

@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.sources import storage
+from marketlens.sources.landing import SMALL_FILE
 
 _FORMAT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", "lineSep": "\n",
            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
@@ -33,13 +35,29 @@ class SortedFiles:
     refused: list[tuple[str, str]]
 
 
+def headers(spark: SparkSession, folder: str) -> dict[str, tuple[str, ...]]:
+    """Column names of every CSV file at or below ``folder``, by path; none for an empty file.
+
+    Executors read the small files; of large ones, which are few for their volume, only the start is read.
+    """
+    if not storage.exists(spark, folder):
+        return {}
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.csv").load(folder))
+    line = F.substring_index(F.substring("content", 1, 1_000_000).cast("string"), "\n", 1)
+    found = {row["path"]: row["line"] for row in
+             files.where(F.col("length") <= SMALL_FILE).select("path", line.alias("line")).collect()}
+    large = [row["path"] for row in files.where(F.col("length") > SMALL_FILE).select("path").collect()]
+    found.update(zip(large, storage.first_lines(spark, large), strict=True))
+    return {path: tuple(next(csv.reader([text.removeprefix("\ufeff").rstrip("\r")]), ()))
+            for path, text in sorted(found.items())}
+
+
 def sort_files(spark: SparkSession, folder: str, schema: T.StructType) -> SortedFiles:
     """Compare the header of every CSV file at or below ``folder`` with the columns of ``schema``."""
-    files = storage.files(spark, folder, ".csv")
     accepted: dict[tuple[str, ...], list[str]] = {}
     refused = []
-    for file, line in zip(files, storage.first_lines(spark, files), strict=True):
-        names = tuple(next(csv.reader([line.removeprefix("﻿")]), ()))
+    for file, names in headers(spark, folder).items():
         if sorted(names) == sorted(schema.names):
             accepted.setdefault(names, []).append(file)
             continue

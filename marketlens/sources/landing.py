@@ -10,22 +10,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import io
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from typing import NamedTuple
 
+import pandas as pd
+from pyarrow import parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlens.schemas import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES_ORDERS
-from marketlens.sources import storage
 
-SOURCE_TABLES = ("sales_orders", "customers", "products")
 
+#: From how many files on executors check them, and up to which size in bytes.
+FEW_FILES, SMALL_FILE = 64, 16 * 1024 * 1024
 
-@dataclass(frozen=True)
-class SourceTables:
+
+class SourceTables(NamedTuple):
     sales_orders: DataFrame
     customers: DataFrame
     products: DataFrame
@@ -35,24 +39,47 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_sources(spark: SparkSession, folder: str) -> SourceTables:
-    """The three delivered tables of a landing folder, as delivered."""
-    return SourceTables(*(spark.read.parquet(table_path(folder, n)) for n in SOURCE_TABLES))
-
-
 def _same_shape(actual: T.StructType, declared: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in declared.fields]
 
 
-def check_sales_files(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
-    """Each delivered Parquet file at or below ``path``, and whether it has the declared raw sales schema.
+def _file_schema(content: bytes) -> T.StructType:
+    """Schema of a Parquet file as Spark reads it."""
+    file = parquet.ParquetFile(io.BytesIO(content))
+    fields = from_arrow_schema(file.schema_arrow, prefer_timestamp_ntz=True).fields
+    # Old writers store times of the UTC calendar as INT96, without saying that they are UTC.
+    old = {c.name for c in map(file.schema.column, range(len(file.schema))) if c.physical_type == "INT96"}
+    return T.StructType([T.StructField(f.name, T.TimestampType() if f.name in old else f.dataType) for f in fields])
+
+
+def _check_small_files(files: DataFrame) -> DataFrame:
+    """``file`` and ``accepted`` for files that executors read whole."""
+    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"file": frame["path"], "accepted": [
+                _same_shape(_file_schema(content), RAW_SALES_ORDERS) for content in frame["content"]]})
+
+    return files.select("path", "content").mapInPandas(check, "file string, accepted boolean")
+
+
+def check_sales_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file`` and ``accepted``: whether each Parquet file at or below ``path`` has the declared raw sales schema.
 
-    Spark reads the footers only, of several files at a time.
+    Many small files are checked on the executors. For large files and for those that seem wrong, of
+    which there are few, Spark reads the footers, of several files at a time.
     """
-    files = storage.files(spark, path, ".parquet")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.parquet").load(path))
+    if len(files.select("path").take(FEW_FILES + 1)) > FEW_FILES:
+        good = _check_small_files(files.where(F.col("length") <= SMALL_FILE)).where("accepted").checkpoint()
+        files = files.join(good, files["path"] == good["file"], "left_anti")
+    else:
+        good = spark.createDataFrame([], "file string, accepted boolean")
+    names = [row["path"] for row in files.select("path").collect()]
     with ThreadPoolExecutor(max_workers=16) as pool:
-        fits = pool.map(lambda file: _same_shape(spark.read.parquet(file).schema, RAW_SALES_ORDERS), files)
-        return list(zip(files, fits, strict=True))
+        fits = pool.map(lambda file: _same_shape(spark.read.parquet(file).schema, RAW_SALES_ORDERS), names)
+        rest = spark.createDataFrame(list(zip(names, fits, strict=True)), good.schema)
+    return good.union(rest).coalesce(1)
 
 
 def land_sales_orders(spark: SparkSession, accepted: Sequence[str]) -> DataFrame:

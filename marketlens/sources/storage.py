@@ -7,9 +7,10 @@ go through these helpers, never table data.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -34,44 +35,59 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of a folder; empty when it does not exist."""
-    fs, hpath = _fs_and_path(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return [str(st.getPath().getName()) for st in fs.listStatus(hpath)]
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see either whole or not at all. Its name must be new."""
+    folder, _, name = path.rpartition("/")
+    write_marker(spark, f"{folder}/_{name}", text)
+    fs, hidden = _fs_and_path(spark, f"{folder}/_{name}")
+    fs.rename(hidden, _fs_and_path(spark, path)[1])
 
 
-def _files_below(fs, hpath) -> Iterator:
-    """Status of each file at or below a path, without the hidden ones that Spark doesn't read either.
+def read_text(spark: SparkSession, path: str) -> str:
+    return "\n".join(row["value"] for row in spark.read.text(path).collect())
 
-    Plain listings, since located ones look up permissions per file.
-    """
-    for status in fs.listStatus(hpath):
-        if status.getPath().getName().startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            yield from _files_below(fs, status.getPath())
-        else:
-            yield status
 
+def folders(spark: SparkSession, folder: str) -> list[tuple[str, dt.datetime]]:
+    """Path and time of the last change of each folder within ``folder``."""
+    fs, hpath = _fs_and_path(spark, folder)
+    return [(f"{folder}/{status.getPath().getName()}",
+             dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc))
+            for status in fs.listStatus(hpath) if status.isDirectory()]
 
-def contents(spark: SparkSession, path: str) -> list[str]:
-    """Name, size and modification time of every file at or below a path, in order."""
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only what they wrote themselves."""
     fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(f"{status.getPath().getName()}|{status.getLen()}|{status.getModificationTime()}"
-                  for status in _files_below(fs, hpath))
+    fs.delete(hpath, True)
 
 
-def files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """Full paths of the files at or below a folder whose names end in ``suffix``, in order."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder; empty when it does not exist."""
     fs, hpath = _fs_and_path(spark, folder)
     if not fs.exists(hpath):
         return []
-    paths = (str(status.getPath().toString()) for status in _files_below(fs, hpath))
-    return sorted(path for path in paths if path.endswith(suffix))
+    return [str(st.getPath().getName()) for st in fs.listStatus(hpath)]
+
+
+def contents(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes when a file at or below one of the paths is added, removed or written again.
+
+    Spark lists folders, in parallel where there are many; names, sizes and times are read, not data.
+    """
+    seen = []
+    for path in paths:
+        fs, hpath = _fs_and_path(spark, path)
+        if not fs.exists(hpath):
+            continue
+        status = fs.getFileStatus(hpath)
+        if status.isFile():
+            seen.append(f"{hpath.getName()}|{status.getLen()}|{status.getModificationTime()}")
+            continue
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select(
+            F.xxhash64("path", "length", "modificationTime").alias("file"))
+        row = listed.agg(F.count("*"), F.bit_xor("file"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+        seen.append(f"{hpath.getName()}|" + "|".join(map(str, row)))
+    return "\n".join(seen)
 
 
 def first_lines(spark: SparkSession, paths: list[str]) -> list[str]:

@@ -53,3 +53,48 @@ def test_parquet_files_land_one_by_one(spark, tmp_path):
     files = Warehouse.for_source(spark, str(tmp_path)).read("raw", "SALES_FILES").collect()
     assert {row.file.split("/")[-2]: row.accepted for row in files} == {
         "good": True, "more": True, "text-quantity": False, "short": False}
+
+
+def test_types_are_inferred_from_every_value(spark, tmp_path):
+    columns = {
+        "count": (["0", "-12", None, "9223372036854775807"], "bigint"),
+        "code": (["7", "007", "8", "9"], "string"),
+        "beyond": (["9223372036854775808", "1", "2", "3"], "string"),
+        "share": (["1", "-0.5", "1.0E-7", None], "double"),
+        "special": (["NaN", "Infinity", "-Infinity", "0.1"], "double"),
+        "day": (["2024-02-29", "2023-01-01", None, None], "date"),
+        "no_day": (["2023-02-29", "2023-01-01", None, None], "string"),
+        "moment": (["2024-02-29T23:59:59.123456Z", "2024-01-01 10:00", None, None], "timestamp"),
+        "mixed": (["2024-02-29", "2024-01-01 10:00:00", None, None], "string"),
+        "flag": (["true", "FALSE", None, "True"], "boolean"),
+        "padded": ([" 1", "2", "3", "4"], "string"),
+        "line": (["1\n", "2", "3", "4"], "string"),
+        "blank": (["", "1", "2", "3"], "string"),
+        "nothing": ([None] * 4, "string"),
+        "dotted.name": (["1", "2", "3", "4"], "bigint"),
+    }
+    rows = list(zip(*[values for values, _ in columns.values()], strict=True))
+    schema = ", ".join(f"`{name}` string" for name in columns)
+    table = spark.createDataFrame(rows, schema)
+    table.limit(2).coalesce(1).write.options(**WRITE_OPTIONS).csv(f"{tmp_path}/things/first")
+    table.offset(2).select(*[f"`{c}`" for c in reversed(table.columns)]).coalesce(1).write.options(**WRITE_OPTIONS).csv(
+        f"{tmp_path}/things/second")
+    found = {r["column_name"]: (r["inferred_type"], r["filled_values"])
+             for r in jobs.load_undeclared_csv(spark, str(tmp_path)).collect()}
+    assert found == {name: (kind, sum(v is not None for v in values)) for name, (values, kind) in columns.items()}
+    landed = Warehouse.for_source(spark, str(tmp_path)).read("raw", "INFERRED_THINGS")
+    assert sorted(r["count"] for r in landed.collect() if r["count"] is not None) == [-12, 0, 9223372036854775807]
+    assert {r["line"] for r in landed.collect()} == {"1\n", "2", "3", "4"}
+
+
+def test_many_files_are_checked_on_executors(spark, tmp_path):
+    target = f"{tmp_path}/sales_orders.parquet"
+    sales = spark.createDataFrame([_sale("x", n) for n in range(90)], RAW_SALES_ORDERS).repartition(90, "quantity")
+    sales.repartitionByRange(90, "quantity").write.parquet(f"{target}/good")
+    sales.limit(1).withColumn("quantity", sales.quantity.cast("string")).write.parquet(f"{target}/text-quantity")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    sales.limit(1).write.parquet(f"{target}/old-times")
+    spark.conf.unset("spark.sql.parquet.outputTimestampType")
+    assert jobs.load_raw_sales_orders(spark, str(tmp_path)).count() == 91
+    files = Warehouse.for_source(spark, str(tmp_path)).read("raw", "SALES_FILES").collect()
+    assert len(files) > 64 and [r["file"].split("/")[-2] for r in files if not r["accepted"]] == ["text-quantity"]
