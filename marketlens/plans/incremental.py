@@ -14,10 +14,11 @@ folders and only then a marker naming the days it covered; a step without a
 marker is simply written again, so a stopped run resumes from the first
 unapplied day and re-applying a day changes nothing.
 
-The customer dimension is kept as per-customer running aggregates that merge
-exactly (sums, counts, extremes, distinct-value sets and value counts). After
-each step the global percentile thresholds are recomputed and every customer
-is relabelled, since a new batch can move the thresholds for everyone.
+The customer dimension comes from running totals per customer and product, which
+merge exactly and know nothing of customer and product records. After each step
+the totals are weighed by the records of that moment, the global percentile
+thresholds are recomputed and every customer is relabelled, since a new batch or
+record can move the thresholds for everyone.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from marketlens.plans import fact as fact_plan
 from marketlens.plans.analysis import utc_date
 from marketlens.settings import DEFAULT_SETTINGS, RunSettings
 from marketlens.sources import storage
+from marketlens.sources.warehouse import new_moment
 
 DIM_COLUMNS = ["customer_id", "total_orders", "total_revenue", "days_since_last_order",
                "customer_lifetime_value", "monetary_segment", "frequency_segment",
@@ -126,25 +128,37 @@ class IncrementalSales:
             yield self.apply(staged, days)
 
 
-def customer_state(fact: DataFrame) -> DataFrame:
-    """Mergeable per-customer aggregates of a slice of the fact."""
-    return fact.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.sum(F.col("net_revenue_local").cast(EXACT_MONEY)).alias("revenue"),
-        F.max("order_date").alias("last_order_date"),
-    )
+def sales_state(sales: DataFrame) -> DataFrame:
+    """Mergeable totals of clean sales for each customer and product, free of any customer or product record."""
+    revenue = F.col("net_revenue_local").cast("double").cast(EXACT_MONEY)  # in the fact's precision
+    return fact_plan.sales_measures(sales).groupBy("customer_id", "product_id").agg(
+        F.count("order_id").alias("orders"), F.sum(revenue).alias("revenue"), F.max("order_date").alias("last_order_date"))
 
 
-def merge_customer_state(state: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Combine running aggregates; order ids never repeat across batches, so counts add."""
+def merge_state(state: DataFrame | None, delta: DataFrame) -> DataFrame:
+    """Combine running totals; order ids never repeat across batches, so counts add."""
     if state is None:
         return delta
-    both = state.unionByName(delta)
-    return both.groupBy("customer_id").agg(
-        F.sum("orders").alias("orders"),
-        F.sum("revenue").alias("revenue"),
-        F.max("last_order_date").alias("last_order_date"),
-    )
+    return state.unionByName(delta).groupBy("customer_id", "product_id").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"),
+        F.max("last_order_date").alias("last_order_date"))
+
+
+def customer_totals(state: DataFrame, products: DataFrame, customers_clean: DataFrame) -> DataFrame:
+    """Each customer's totals as the fact has them under the given records.
+
+    A sale counts once for every record of its customer and of its product, since the fact repeats it so,
+    and once if there is none. Records that were added, changed or removed thereby correct old sales too.
+    """
+    def records(table: DataFrame, key: str) -> DataFrame:
+        return table.groupBy(key).agg(F.count("*").cast("decimal(6,0)").alias(f"{key}_records"))
+
+    times = [F.coalesce(f"{key}_records", F.lit(1).cast("decimal(6,0)")) for key in ("product_id", "customer_id")]
+    return (state.join(records(products, "product_id"), "product_id", "left")
+            .join(records(customers_clean, "customer_id"), "customer_id", "left")
+            .withColumn("revenue", (F.col("revenue") * times[0] * times[1]).cast(EXACT_MONEY))
+            .groupBy("customer_id").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"),
+                                        F.max("last_order_date").alias("last_order_date")))
 
 
 def label_state(state: DataFrame, settings: RunSettings) -> DataFrame:
@@ -178,12 +192,9 @@ class IncrementalDimension:
         self.sales = IncrementalSales(spark, f"{self.root}/sales", settings)
 
     def _state_path(self, step: str) -> str:
-        return f"{self.root}/state/step={step}"
-
-    def _dim_path(self, step: str) -> str:
-        return f"{self.root}/dim/step={step}"
+        return f"{self.root}/totals/step={step}"
 
-    def latest_state(self) -> DataFrame | None:
+    def _latest_state(self) -> DataFrame | None:
         steps = [s for s in self.sales.applied_steps()
                  if storage.exists(self.spark, self._state_path(s) + "/_SUCCESS")]
         return self.spark.read.parquet(self._state_path(steps[-1])) if steps else None
@@ -192,25 +203,27 @@ class IncrementalDimension:
                 days_per_step: int = 366) -> DataFrame:
         """Merge what landed since the last run; the dimension follows after every step.
 
-        Each step's dimension has a folder of its own, so readers of the last one are not disturbed.
+        The last landing day is always merged again, so the dimension follows changed records even if no
+        sales are new. Each dimension has a folder of its own, so readers of the last one are not disturbed.
         """
-        # Steps merged before a stop but whose state was not saved are folded in first.
+        # Steps merged before a stop but whose totals were not saved are folded in first.
         for step in self.sales.applied_steps():
             if not storage.exists(self.spark, self._state_path(step) + "/_SUCCESS"):
-                rows = self.spark.read.parquet(f"{self.sales.root}/clean/step={step}")
-                self._fold(step, rows, products, customers_clean)
+                self._fold(step, self.spark.read.parquet(f"{self.sales.root}/clean/step={step}"))
         for new_rows in self.sales.catch_up(staged, days_per_step):
-            self._fold(self.sales.applied_steps()[-1], new_rows, products, customers_clean)
+            self._fold(self.sales.applied_steps()[-1], new_rows)
+            self._write_dimension(products, customers_clean)
         return self.dimension()
 
     def dimension(self) -> DataFrame:
-        """The dimension after the last finished step."""
-        done = [s for s in self.sales.applied_steps() if storage.exists(self.spark, self._dim_path(s) + "/_SUCCESS")]
-        return self.spark.read.parquet(self._dim_path(done[-1]))
-
-    def _fold(self, step: str, new_rows: DataFrame, products: DataFrame, customers_clean: DataFrame) -> None:
-        fact = fact_plan.fact_sales(new_rows, products, customers_clean, self.settings.run_ts)
-        merged = merge_customer_state(self.latest_state(), customer_state(fact))
-        merged.write.mode("overwrite").parquet(self._state_path(step))
-        state = self.spark.read.parquet(self._state_path(step))
-        label_state(state, self.settings).write.mode("overwrite").parquet(self._dim_path(step))
+        """The dimension as last written."""
+        done = [name for name in storage.list_names(self.spark, f"{self.root}/dimension")
+                if storage.exists(self.spark, f"{self.root}/dimension/{name}/_SUCCESS")]
+        return self.spark.read.parquet(f"{self.root}/dimension/{max(done)}")
+
+    def _fold(self, step: str, new_rows: DataFrame) -> None:
+        merge_state(self._latest_state(), sales_state(new_rows)).write.mode("overwrite").parquet(self._state_path(step))
+
+    def _write_dimension(self, products: DataFrame, customers_clean: DataFrame) -> None:
+        totals = customer_totals(self._latest_state(), products, customers_clean).checkpoint()
+        label_state(totals, self.settings).write.parquet(f"{self.root}/dimension/{new_moment()}")

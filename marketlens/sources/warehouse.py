@@ -31,7 +31,7 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _moment() -> str:
+def new_moment() -> str:
     """A new name; later ones sort last."""
     return f"{_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
@@ -105,7 +105,7 @@ class Warehouse:
     def publish(self, tables: Iterable[tuple[str, str]]) -> None:
         """Make this run's versions of ``tables`` the current ones, all at once."""
         lines = [f"{layer}.{name} {self.version(layer, name)}" for layer, name in tables]
-        storage.write_text(self.spark, f"{self.root}/_published/{_moment()}", "\n".join(lines))
+        storage.write_text(self.spark, f"{self.root}/_published/{new_moment()}", "\n".join(lines))
 
     def published(self) -> dict[str, str]:
         """Folder of each table's current version, by ``layer.NAME``; empty before the first refresh."""
@@ -117,7 +117,7 @@ class Warehouse:
 
     def export_path(self, name: str) -> str:
         """A new folder for an export of a mart."""
-        return f"{self.root}/export/{name.lower()}/{_moment()}"
+        return f"{self.root}/export/{name.lower()}/{new_moment()}"
 
     def expire(self, keep: dt.timedelta) -> list[str]:
         """Remove versions that are neither current nor younger than ``keep``.

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marketlens.plans.cleaning import clean_sales
+from marketlens.plans.customers import dim_customer_segments
+from marketlens.plans.fact import fact_sales
 from marketlens.plans.incremental import DIM_COLUMNS, IncrementalDimension, IncrementalSales
 from marketlens.plans.pipeline import Pipeline
 from marketlens.plans.staging import stage_sales
@@ -45,3 +47,17 @@ def test_dimension_follows_new_sales(spark, small_folder, tmp_path):
         got = dimension.refresh(landed, pipeline.clean_products, pipeline.clean_customers, days_per_step=1000)
     expected = pipeline.dim.select(*DIM_COLUMNS)
     assert _rows(got) == _rows(expected)
+
+
+def test_new_records_correct_old_sales(spark, small_folder, tmp_path):
+    pipeline = Pipeline.from_folder(spark, small_folder)
+    dimension = IncrementalDimension(spark, str(tmp_path), DEFAULT_SETTINGS)
+    dimension.refresh(pipeline.staged_sales, pipeline.clean_products, pipeline.clean_customers, days_per_step=1000)
+    best = pipeline.dim.where("customer_id is not null").orderBy(F.desc("total_revenue")).first()["customer_id"]
+    again = pipeline.clean_customers.where(F.col("customer_id") == best).limit(1)
+    customers = pipeline.clean_customers.union(again).checkpoint()
+    products = pipeline.clean_products.where("product_id not like '%7'").union(pipeline.clean_products.limit(3)).checkpoint()
+    got = dimension.refresh(pipeline.staged_sales, products, customers, days_per_step=1000)
+    rebuilt = dim_customer_segments(fact_sales(pipeline.clean_sales, products, customers))
+    assert _rows(got) == _rows(rebuilt.select(*DIM_COLUMNS))
+    assert _rows(got) != _rows(pipeline.dim.select(*DIM_COLUMNS))
