@@ -7,7 +7,8 @@ left to right scores a text.
 
 Every word of the training texts has an arc, and so has every longer n-gram seen ``NGRAM_COUNT`` times or
 more, however many there are. The automaton is a Spark table that grows with the corpus. Texts are
-scored in batches, and each batch is joined with just the arcs and weights that it can use.
+scored in batches. All tasks share a fixed number of the most frequent n-grams, and each batch is joined with
+just those of the others that it can use.
 
 N-grams are known by 64-bit numbers: a word by its hash, a longer one by the hash of the numbers of its two
 parts, which are the n-gram without its last and without its first word. Filters of fixed size keep most
@@ -16,7 +17,7 @@ n-grams that can't matter out of shuffles. They let some through by chance; coun
 
 from __future__ import annotations
 
-import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise, repeat
@@ -37,6 +38,10 @@ DISCOUNT = 0.75
 #: Words that a task counts at once, that share one copy of their arcs, and that are scored at once. A longer
 #: text is taken whole.
 COUNTED_WORDS, BATCH_WORDS, SCORED_WORDS = 1_000_000, 4_000_000, 500_000
+#: N-grams that every task holds, 24 megabytes.
+SHARED_NGRAMS = 1_000_000
+#: Words of a text that are read one after the other; longer texts are read in several places at once.
+PIECE_WORDS = 64
 #: Bits of a filter's index: 134 million bits, 16 megabytes.
 FILTER_BITS = 27
 
@@ -67,19 +72,46 @@ def joined_numbers(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return _hash_long(last.view(np.uint64), _hash_long(first.view(np.uint64), np.array([_SEED], np.uint64))).view(np.int64)
 
 
-def _batches(rows: Iterator[tuple], n_words: int = COUNTED_WORDS) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """Ids of some texts, the numbers of their words with an end before and after each text, and their lengths."""
-    ids, held, size = [], [], 0
-    for *doc_id, text in rows:
-        ids.append(doc_id[0] if doc_id else None)
-        words = [END, *words_of(text), END]
-        held.append(np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(_SEED)), dtype=np.uint64, count=len(words)))
-        size += len(words)
-        if size >= n_words:
-            yield ids, np.concatenate(held).view(np.int64), np.array([len(x) for x in held])
-            ids, held, size = [], [], 0
-    if held:
-        yield ids, np.concatenate(held).view(np.int64), np.array([len(x) for x in held])
+def _packed(ids: list, words: np.ndarray, lengths: list[int]) -> bytes:
+    """Texts as the numbers of their words, compressed.
+
+    Each word is stored as its rank by frequency, byte by byte, so that most bytes are zeros.
+    """
+    kinds, at, n = np.unique(words, return_inverse=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")
+    rank = np.empty(len(kinds), dtype="<u4")
+    rank[order] = np.arange(len(kinds))
+    ranks = rank[at].view(np.uint8).reshape(-1, 4).T.tobytes()
+    return pickle.dumps((ids, lengths, kinds[order].tobytes(), len(ranks), pa.compress(ranks, "zstd", asbytes=True)))
+
+
+def _unpacked(data: bytes) -> tuple[list, np.ndarray, np.ndarray]:
+    """Ids of the texts, the numbers of their words with an end before and after each text, and their lengths."""
+    ids, lengths, kinds, size, ranks = pickle.loads(data)
+    ranks = np.frombuffer(pa.decompress(ranks, size, "zstd"), np.uint8)
+    at = np.ascontiguousarray(ranks.reshape(4, -1).T).view("<u4").reshape(-1)
+    return ids, np.frombuffer(kinds, np.int64)[at], np.array(lengths)
+
+
+def packed_texts(texts: DataFrame, n_words: int) -> DataFrame:
+    """``batch``, a number, and ``texts``, about ``n_words`` words of whole texts; a longer text is alone.
+
+    ``texts`` holds ids and texts. Words are hashed here only. Stored, so that a batch keeps its texts.
+    """
+    def columns_of(rows):
+        batch, ids, held, size = TaskContext.get().partitionId() << 32, [], [], 0
+        for doc_id, text in rows:
+            ids.append(doc_id)
+            words = [END, *words_of(text), END]
+            held.append(np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(_SEED)), dtype=np.uint64, count=len(words)))
+            size += len(words)
+            if size >= n_words:
+                yield [batch], [_packed(ids, np.concatenate(held).view(np.int64), [len(x) for x in held])]
+                batch, ids, held, size = batch + 1, [], [], 0
+        if held:
+            yield [batch], [_packed(ids, np.concatenate(held).view(np.int64), [len(x) for x in held])]
+
+    return stored(map_columns(texts, "batch long, texts binary", columns_of), "packed-texts")
 
 
 def _slices(words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -93,7 +125,7 @@ def _slices(words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray
 def ngrams(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Numbers of the pairs and triples that end at each word, and whether there is one.
 
-    None reaches over the start of a text. ``words`` and ``lengths`` are those of ``_batches``.
+    None reaches over the start of a text. ``words`` and ``lengths`` are those of ``_unpacked``.
     """
     starts = np.cumsum(lengths) - lengths
     has_pair = np.ones(len(words), dtype=bool)
@@ -120,39 +152,39 @@ def _passes(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
+def word_counts(batches: DataFrame) -> DataFrame:
     """``gram`` and ``count`` for every word of the texts and for their ends."""
     def columns_of(rows):
-        for _, words, lengths in _batches(rows):
+        for _, words, lengths in (_unpacked(texts) for _, texts in rows):
             after_start = np.ones(len(words), dtype=bool)
             after_start[np.cumsum(lengths) - lengths] = False
             yield np.unique(words[after_start], return_counts=True)
 
-    return map_columns(texts, "gram long, n long", columns_of).groupBy("gram").agg(F.sum("n").alias("count"))
+    return map_columns(batches, "gram long, n long", columns_of).groupBy("gram").agg(F.sum("n").alias("count"))
 
 
-def frequent_pairs(texts: DataFrame, frequent_words: np.ndarray) -> DataFrame:
+def frequent_pairs(batches: DataFrame, frequent_words: np.ndarray) -> DataFrame:
     """``gram`` of every pair of words seen ``NGRAM_COUNT`` times or more; both its words must be, too."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_words)
+    shared = batches.sparkSession.sparkContext.broadcast(frequent_words)
 
     def columns_of(rows):
-        for _, words, lengths in _batches(rows):
+        for _, words, lengths in (_unpacked(texts) for _, texts in rows):
             frequent = _passes(shared.value, words)
             frequent[1:] &= frequent[:-1]
             frequent[np.cumsum(lengths) - lengths] = False
             ends = np.flatnonzero(frequent)
             yield np.unique(joined_numbers(words[ends - 1], words[ends]), return_counts=True)
 
-    counts = map_columns(texts, "gram long, n long", columns_of).groupBy("gram").agg(F.sum("n").alias("count"))
+    counts = map_columns(batches, "gram long, n long", columns_of).groupBy("gram").agg(F.sum("n").alias("count"))
     return counts.where(F.col("count") >= NGRAM_COUNT).select("gram")
 
 
-def ngram_counts(texts: DataFrame, pairs_seen: np.ndarray, order: int) -> DataFrame:
+def ngram_counts(batches: DataFrame, pairs_seen: np.ndarray, order: int) -> DataFrame:
     """``size`` (2 up to ``order``), ``first``, ``last`` (the parts) and ``count`` of every frequent n-gram."""
-    shared = texts.sparkSession.sparkContext.broadcast(pairs_seen)
+    shared = batches.sparkSession.sparkContext.broadcast(pairs_seen)
 
     def columns_of(rows):
-        for _, words, lengths in _batches(rows):
+        for _, words, lengths in (_unpacked(texts) for _, texts in rows):
             pairs, has_pair, triples, has_triple = ngrams(words, lengths)
             frequent = has_pair & _passes(shared.value, pairs)
             kinds = [(2, words, pairs, frequent), (3, pairs, triples, frequent & np.roll(frequent, 1) & has_triple)]
@@ -161,7 +193,7 @@ def ngram_counts(texts: DataFrame, pairs_seen: np.ndarray, order: int) -> DataFr
                 _, at, n = np.unique(numbers[ends], return_index=True, return_counts=True)
                 yield np.full(len(at), size), parts[ends[at] - 1], parts[ends[at]], n
 
-    return (map_columns(texts, "size int, first long, last long, n long", columns_of)
+    return (map_columns(batches, "size int, first long, last long, n long", columns_of)
             .groupBy("size", "first", "last").agg(F.sum("n").alias("count")).where(F.col("count") >= NGRAM_COUNT))
 
 
@@ -204,6 +236,7 @@ def _with_weights(lower: DataFrame, longer: DataFrame) -> DataFrame:
 
 def build_model(training: DataFrame, order: int = 3) -> tuple[Unigrams, DataFrame]:
     """The automaton of the texts in ``training``: ``gram``, ``count`` and ``weight`` (NULL: no arcs lead on)."""
+    training = packed_texts(training.select(F.lit(None).cast("long").alias("doc_id"), "text"), COUNTED_WORDS)
     words = stored(word_counts(training), "word-counts")
     n, kinds, once, twice = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1),
@@ -227,51 +260,83 @@ def build_model(training: DataFrame, order: int = 3) -> tuple[Unigrams, DataFram
     return unigrams, stored(model, "language-model")
 
 
-def traverse(unigrams: Unigrams, words: np.ndarray, lengths: np.ndarray, grams: np.ndarray, counts: np.ndarray,
-             weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Automaton:
+    """Known n-grams by ascending number. Each is an arc to itself and, where longer ones begin with it, a state."""
+
+    unigrams: Unigrams
+    grams: np.ndarray
+    counts: np.ndarray
+    weights: np.ndarray
+
+    def find(self, numbers: np.ndarray) -> np.ndarray:
+        """Where each n-gram is, or -1."""
+        if not len(self.grams):
+            return np.full(len(numbers), -1)
+        at = np.minimum(np.searchsorted(self.grams, numbers), len(self.grams) - 1)
+        return np.where(self.grams[at] == numbers, at, -1)
+
+    def read(self, longer: np.ndarray, state: np.ndarray, arc: np.ndarray) -> np.ndarray:
+        """Log-probability on ``arc`` from ``state``; without an arc, ``longer`` goes on at the failure arc's cost.
+
+        The state -1 is the shorter context itself, so failing from it costs nothing.
+        """
+        if not len(self.grams):
+            return longer
+        taken = np.log10(np.maximum(self.counts[arc] - DISCOUNT, DISCOUNT) / np.maximum(self.counts[state], 1))
+        return np.where(arc >= 0, taken, longer + np.where(state >= 0, self.weights[state], 0.0))
+
+
+def traverse(model: Automaton, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's count and its log-probability after the words before it; 0 for the start of a text.
 
-    ``grams`` are the known n-grams in ascending order, with their counts and weights.
+    Texts are read from left to right, many at a time: every reader is in the state of the longest known
+    context, tries the arc for its next word, and fails over to shorter contexts. A state depends on the
+    last two words only, so a long text has a reader for each ``PIECE_WORDS`` words, which reads the two words
+    before them to get into its state.
     """
-    def looked_up(numbers: np.ndarray, real: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
-        if not len(grams):
-            return np.zeros(len(numbers), np.int64), np.zeros(len(numbers))
-        at = np.minimum(np.searchsorted(grams, numbers), len(grams) - 1)
-        known = (grams[at] == numbers) & real
-        return np.where(known, counts[at], 0), np.where(known, weights[at], 0.0)
-
-    kinds, at = np.unique(words, return_inverse=True)
-    count, weight = (found[at] for found in looked_up(kinds))
-    pairs, has_pair, triples, has_triple = ngrams(words, lengths)
-    pair_count, pair_weight = looked_up(pairs, has_pair)
-    triple_count, _ = looked_up(triples, has_triple)
-
-    def after(shorter: np.ndarray, cost: np.ndarray, arc: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """The arc's log-probability where there is one, and else that of the shorter context at its cost."""
-        total = np.roll(context, 1)
-        return np.where(arc > 0, np.log10(np.maximum(arc - DISCOUNT, DISCOUNT) / np.maximum(total, 1)),
-                        shorter + np.roll(cost, 1))
-
-    score = after(unigrams.log_probability(count), weight, pair_count, count)
-    score = after(score, pair_weight, triple_count, pair_count)
-    return count, np.where(has_pair, score, 0.0)
-
-
-def _packed(words: np.ndarray) -> tuple[bytes, bytes]:
-    """The distinct words by falling frequency, and each word's place among them, byte by byte.
-
-    Most places are small, so their higher bytes are zeros that compress to nothing.
-    """
-    kinds, at, n = np.unique(words, return_inverse=True, return_counts=True)
-    order = np.argsort(-n, kind="stable")
-    place = np.empty(len(kinds), dtype="<u4")
-    place[order] = np.arange(len(kinds))
-    return kinds[order].tobytes(), place[at].view(np.uint8).reshape(-1, 4).T.tobytes()
+    kinds, place = np.unique(words, return_inverse=True)
+    single = model.find(kinds)[place]
+    count = np.where(single >= 0, model.counts[single], 0) if len(model.grams) else np.zeros(len(words), np.int64)
+    alone, score = model.unigrams.log_probability(count), np.zeros(len(words))
 
-
-def _unpacked(kinds: bytes, places: bytes) -> np.ndarray:
-    at = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
-    return np.frombuffer(kinds, np.int64)[at]
+    starts = np.cumsum(lengths) - lengths
+    pieces = -(-(lengths - 1) // PIECE_WORDS)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start, end = np.repeat(starts, pieces), np.repeat(starts + lengths, pieces)
+    first = start + 1 + nth * PIECE_WORDS
+    at, last = np.maximum(start, first - 2), np.minimum(first + PIECE_WORDS, end)
+
+    context, pair_number = single[at], np.zeros(len(at), np.int64)  # the last word, and the last two
+    pair = np.full(len(at), -1)
+    while len(at := at + 1):
+        going = at < last
+        if not going.all():
+            at, last, first, context, pair, pair_number = (
+                x[going] for x in (at, last, first, context, pair, pair_number))
+        number = joined_numbers(words[at - 1], words[at])
+        arc = model.find(number)
+        longer_arc = np.full(len(at), -1)
+        inside = np.flatnonzero((pair >= 0) & (arc >= 0))
+        longer_arc[inside] = model.find(joined_numbers(pair_number[inside], number[inside]))
+        found = model.read(model.read(alone[at], context, arc), pair, longer_arc)
+        score[at[at >= first]] = found[at >= first]
+        context, pair, pair_number = single[at], arc, number
+    return count, score
+
+
+def frequent_ngrams(model: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers, counts and weights of the most frequent n-grams, at most ``SHARED_NGRAMS``, by number."""
+    level = F.floor(F.log2("count") * 16).cast("int")
+    total, least = 0, None
+    for row in model.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # a few hundred levels
+        total += row["count"]
+        if total > SHARED_NGRAMS:
+            break
+        least = row["level"]
+    chosen = model.where(level >= least) if least is not None else model.limit(0)
+    table = chosen.select("gram", "count", F.coalesce("weight", F.lit(0.0)).alias("weight")).toArrow().sort_by("gram")
+    return tuple(column.to_numpy() for column in table.columns)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, order: int = 3, id_col: str = "doc_id",
@@ -286,53 +351,50 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = 3, id_col: st
         raise ValueError("order must be 2 or 3")
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
     unigrams, model = build_model(training.select(text), order)
-    shared = docs.sparkSession.sparkContext.broadcast(number_filter(model))
-
-    def packed(rows):
-        first = TaskContext.get().partitionId() << 32
-        for batch, (ids, words, lengths) in enumerate(_batches(rows, BATCH_WORDS), first):
-            kinds, places = _packed(words)
-            yield [batch], [{"ids": ids, "lengths": lengths.tolist(), "kinds": kinds, "places": places}]
+    context = docs.sparkSession.sparkContext
+    known, frequent = context.broadcast(number_filter(model)), context.broadcast(frequent_ngrams(model))
 
     def needed(rows):
         for batch, texts in rows:
-            found = []
-            for words, lengths in _slices(_unpacked(texts["kinds"], texts["places"]), np.array(texts["lengths"])):
+            found, (_, all_words, all_lengths) = [], _unpacked(texts)
+            for words, lengths in _slices(all_words, all_lengths):
                 pairs, has_pair, triples, has_triple = ngrams(words, lengths)
-                found += [np.unique(part[_passes(shared.value, part)]) for part in (words, pairs[has_pair], triples[has_triple])]
+                found += [np.unique(part[_passes(known.value, part)]) for part in (words, pairs[has_pair], triples[has_triple])]
             grams = np.unique(np.concatenate(found))
+            grams = grams[~np.isin(grams, frequent.value[0], assume_unique=True)]
             yield np.full(len(grams), batch), grams
 
-    # Stored, so that the texts of a batch stay matched with the n-grams it needs.
-    batches = stored(map_columns(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), text),
-        "batch long, texts struct<ids: array<long>, lengths: array<long>, kinds: binary, places: binary>", packed), "text-batches")
+    batches = packed_texts(docs.select(F.col(id_col).cast("long").alias("doc_id"), text), BATCH_WORDS)
     arcs = map_columns(batches, "batch long, gram long", needed).join(model, "gram").select(
         "batch", "gram", "count", F.coalesce("weight", F.lit(0.0)).alias("weight"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held: list[list[np.ndarray]] = []
         for rows in batches:
-            start = 0
+            start, columns = 0, [rows[name] for name in ("gram", "count", "weight")]
             # A batch's texts follow its n-grams.
-            for end in np.flatnonzero(rows["gram"].is_null().to_numpy(zero_copy_only=False)).tolist():
-                held.append(rows.select(["gram", "count", "weight"]).slice(start, end - start))
-                grams, counts, weights = (c.to_numpy() for c in pa.Table.from_batches(held).columns)
+            for end in np.flatnonzero(rows["texts"].is_valid().to_numpy(zero_copy_only=False)).tolist():
+                held.append([c.slice(start, end - start).to_numpy() for c in columns])
+                parts = [np.concatenate(x) for x in zip(frequent.value, *held, strict=True)]
+                order = np.argsort(parts[0], kind="stable")
+                automaton = Automaton(unigrams, *(x[order] for x in parts))
                 held, start = [], end + 1
-                texts, done = rows["texts"][end].as_py(), 0
-                for words, lengths in _slices(_unpacked(texts["kinds"], texts["places"]), np.array(texts["lengths"])):
-                    count, found = traverse(unigrams, words, lengths, grams, counts, weights)
+                ids, all_words, all_lengths = _unpacked(rows["texts"][end].as_py())
+                done = 0
+                for words, lengths in _slices(all_words, all_lengths):
+                    count, found = traverse(automaton, words, lengths)
                     starts = np.cumsum(lengths) - lengths
-                    base, known = unigrams.add_one(count), (count > 0).astype(np.int64)
-                    base[starts] = known[starts] = 0
-                    ids = texts["ids"][done:done + len(lengths)]
+                    base, seen = unigrams.add_one(count), (count > 0).astype(np.int64)
+                    base[starts] = seen[starts] = 0
+                    own = ids[done:done + len(lengths)]
                     done += len(lengths)
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(ids, pa.int64()), pa.array(lengths - 1), pa.array(np.add.reduceat(known, starts)),
-                        pa.array(np.full(len(ids), unigrams.n)), pa.array(np.add.reduceat(base, starts)),
+                        pa.array(own, pa.int64()), pa.array(lengths - 1), pa.array(np.add.reduceat(seen, starts)),
+                        pa.array(np.full(len(own), unigrams.n)), pa.array(np.add.reduceat(base, starts)),
                         pa.array(np.add.reduceat(found, starts))],
                         ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-            held.append(rows.select(["gram", "count", "weight"]).slice(start))
+            held.append([c.slice(start).to_numpy(zero_copy_only=False) for c in columns])
 
-    return (arcs.unionByName(batches, allowMissingColumns=True).repartition("batch").sortWithinPartitions("batch", F.col("gram").asc_nulls_last())
+    return (arcs.unionByName(batches, allowMissingColumns=True).repartition("batch")
+            .sortWithinPartitions("batch", F.col("gram").asc_nulls_last())
             .mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

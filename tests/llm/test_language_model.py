@@ -5,7 +5,9 @@ from collections import Counter
 import numpy as np
 import xxhash
 
-from marketlens.llm.language_model import build_model, joined_numbers, score_texts, traverse, words_of
+from marketlens.llm import language_model
+from marketlens.llm.language_model import (
+    DISCOUNT, NGRAM_COUNT, Automaton, build_model, joined_numbers, score_texts, traverse, words_of)
 
 
 def number(word: str) -> int:
@@ -24,7 +26,7 @@ def test_probabilities_after_each_context_add_up_to_one(documents):
         total = 0.0
         for word in [*words, "unseen"]:
             ids = np.array([number(w) for w in [*context, word]])
-            total += 10 ** traverse(unigrams, ids, np.array([len(ids)]), grams, counts, weights)[1][-1]
+            total += 10 ** traverse(Automaton(unigrams, grams, counts, weights), ids, np.array([len(ids)]))[1][-1]
         assert math.isclose(total, 1, rel_tol=1e-9)
 
 
@@ -67,3 +69,41 @@ def test_counts_base_and_gain_on_held_out_texts(documents, odd, nothing):
     assert score_texts(odd, train).count() == odd.count()
     assert {r["score"] for r in score_texts(odd, nothing).collect()} == {0.0}
     assert score_texts(nothing, train).count() == 0
+
+
+def plain_backoff(training: list[str], discount: float):
+    """The same model from nested dictionaries, asked recursively."""
+    texts = [["", *(w.decode() for w in words_of(t)), ""] for t in training]
+    grams = Counter(tuple(t[i - n + 1:i + 1]) for t in texts for n in (1, 2, 3) for i in range(n - 1 if n > 1 else 1, len(t)))
+    grams = Counter({g: c for g, c in grams.items() if len(g) == 1 or c >= NGRAM_COUNT})
+    total, kinds = sum(c for g, c in grams.items() if len(g) == 1), sum(len(g) == 1 for g in grams)
+
+    def probability(context: tuple, word: str) -> float:
+        if not context:
+            count = grams[(word,)]
+            return (count - discount) / total if count else discount * kinds / total
+        if grams[(*context, word)]:
+            return (grams[(*context, word)] - DISCOUNT) / grams[context]
+        arcs = [g[-1] for g in grams if len(g) == len(context) + 1 and g[:-1] == context]
+        taken = sum((grams[(*context, w)] - DISCOUNT) / grams[context] for w in arcs)
+        left = (1 - taken) / (1 - sum(probability(context[1:], w) for w in arcs)) if arcs else 1
+        return left * probability(context[1:], word)
+
+    def score(text: str) -> float:
+        words = ["", *(w.decode() for w in words_of(text)), ""]
+        return sum(math.log10(probability(tuple(words[max(0, i - 2):i]), words[i])) for i in range(1, len(words)))
+    return score
+
+
+def test_scores_equal_a_plain_backoff_model(documents, monkeypatch):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("aaabbcde") for _ in range(rng.choice((0, 1, 5, 90, 300)))) for _ in range(60)]
+    texts += ["a b unseen c " * 40, "unseen"]
+    training = documents(list(enumerate(texts[:50])))
+    discount = build_model(training.select("text"))[0].discount
+    expected = plain_backoff(texts[:50], discount)
+    for shared in (1_000_000, 3):  # n-grams of all tasks, or nearly all joined to their batch
+        monkeypatch.setattr(language_model, "SHARED_NGRAMS", shared)
+        found = {r["doc_id"]: r["score"] for r in score_texts(documents(list(enumerate(texts))), training).collect()}
+        for doc_id, text in enumerate(texts):
+            assert math.isclose(found[doc_id], expected(text), rel_tol=1e-9), text[:50]
