@@ -68,6 +68,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, so that a lost executor costs a reread and not a recomputation, and
     several later steps can use the table. The shuffle files behind it are of no more use and go at once.
     """
+    return stored_at(df, name)[0]
+
+
+def stored_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Like ``stored``, with the table's folder, for callers that remove what they need no more."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/marketlens-llm/{name}-{uuid.uuid4().hex}"
     before = spark.conf.get(SHUFFLE_CLEANUP)
@@ -76,7 +81,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -29,7 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.batches import map_columns, stored
+from marketlens.llm.batches import map_columns, stored, stored_at
+from marketlens.sources.storage import remove_folder
 
 #: Rarer n-grams say more about chance than about language, however large the corpus.
 NGRAM_COUNT = 5
@@ -94,9 +95,9 @@ def _unpacked(data: bytes) -> tuple[list, np.ndarray, np.ndarray]:
 
 
 def packed_texts(texts: DataFrame, n_words: int) -> DataFrame:
-    """``batch``, a number, and ``texts``, about ``n_words`` words of whole texts; a longer text is alone.
+    """``batch``, a number, and ``texts``, about ``n_words`` words of whole texts; a longer text is taken whole.
 
-    ``texts`` holds ids and texts. Words are hashed here only. Stored, so that a batch keeps its texts.
+    ``texts`` holds ids and texts. Words are hashed here only. Store the result, so that a batch keeps its texts.
     """
     def columns_of(rows):
         batch, ids, held, size = TaskContext.get().partitionId() << 32, [], [], 0
@@ -111,7 +112,7 @@ def packed_texts(texts: DataFrame, n_words: int) -> DataFrame:
         if held:
             yield [batch], [_packed(ids, np.concatenate(held).view(np.int64), [len(x) for x in held])]
 
-    return stored(map_columns(texts, "batch long, texts binary", columns_of), "packed-texts")
+    return map_columns(texts, "batch long, texts binary", columns_of)
 
 
 def _slices(words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -137,19 +138,26 @@ def ngrams(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def number_filter(numbers: DataFrame) -> np.ndarray:
-    """A bit map with the slots that the numbers in ``gram`` fall into."""
-    slot = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    pages = (numbers.select(F.shiftright(slot, 15).alias("page"), slot.bitwiseAND(F.lit(32767)).alias("bit"))
+    """A bit map with the two slots of each number in ``gram``: its upper bits and its lower ones."""
+    slots = F.array(F.shiftrightunsigned("gram", 64 - FILTER_BITS), F.col("gram").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)))
+    pages = (numbers.select(F.explode(slots).alias("slot"))
+             .select(F.shiftright("slot", 15).alias("page"), F.col("slot").bitwiseAND(F.lit(32767)).alias("bit"))
              .repartition("page").groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")))
     bits = np.zeros((1 << FILTER_BITS - 15, 4096), dtype=np.uint8)
-    for page, found in pages.toLocalIterator():
+    for page, found in stored(pages, "number-filter").toLocalIterator():
         bits[page] = np.frombuffer(found, np.uint8)
     return bits.reshape(-1)
 
 
 def _passes(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    slot = numbers.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    """Whether both slots of each number are taken."""
+    def taken(slot: np.ndarray) -> np.ndarray:
+        return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+    numbers = numbers.view(np.uint64)
+    passed = taken(numbers >> np.uint64(64 - FILTER_BITS))
+    passed[passed] = taken(numbers[passed] & np.uint64((1 << FILTER_BITS) - 1))
+    return passed
 
 
 def word_counts(batches: DataFrame) -> DataFrame:
@@ -236,7 +244,8 @@ def _with_weights(lower: DataFrame, longer: DataFrame) -> DataFrame:
 
 def build_model(training: DataFrame, order: int = 3) -> tuple[Unigrams, DataFrame]:
     """The automaton of the texts in ``training``: ``gram``, ``count`` and ``weight`` (NULL: no arcs lead on)."""
-    training = packed_texts(training.select(F.lit(None).cast("long").alias("doc_id"), "text"), COUNTED_WORDS)
+    training, folder = stored_at(packed_texts(
+        training.select(F.lit(None).cast("long").alias("doc_id"), "text"), COUNTED_WORDS), "training-texts")
     words = stored(word_counts(training), "word-counts")
     n, kinds, once, twice = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1),
@@ -246,6 +255,7 @@ def build_model(training: DataFrame, order: int = 3) -> tuple[Unigrams, DataFram
     frequent = number_filter(words.where(F.col("count") >= NGRAM_COUNT))
     pairs_seen = number_filter(stored(frequent_pairs(training, frequent), "frequent-pairs"))
     counts = stored(ngram_counts(training, pairs_seen, order), "ngram-counts")
+    remove_folder(training.sparkSession, folder)
     lower = words.withColumn("p", (F.col("count") - unigrams.discount) / float(max(1, n)))
     levels = []
     for size in range(2, order + 1):
@@ -355,16 +365,18 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = 3, id_col: st
     known, frequent = context.broadcast(number_filter(model)), context.broadcast(frequent_ngrams(model))
 
     def needed(rows):
+        shared = Automaton(unigrams, *frequent.value)
         for batch, texts in rows:
             found, (_, all_words, all_lengths) = [], _unpacked(texts)
             for words, lengths in _slices(all_words, all_lengths):
                 pairs, has_pair, triples, has_triple = ngrams(words, lengths)
-                found += [np.unique(part[_passes(known.value, part)]) for part in (words, pairs[has_pair], triples[has_triple])]
+                for part in (words, pairs[has_pair], triples[has_triple]):
+                    part = np.unique(part[_passes(known.value, part)])
+                    found.append(part[shared.find(part) < 0])
             grams = np.unique(np.concatenate(found))
-            grams = grams[~np.isin(grams, frequent.value[0], assume_unique=True)]
             yield np.full(len(grams), batch), grams
 
-    batches = packed_texts(docs.select(F.col(id_col).cast("long").alias("doc_id"), text), BATCH_WORDS)
+    batches = stored(packed_texts(docs.select(F.col(id_col).cast("long").alias("doc_id"), text), BATCH_WORDS), "texts")
     arcs = map_columns(batches, "batch long, gram long", needed).join(model, "gram").select(
         "batch", "gram", "count", F.coalesce("weight", F.lit(0.0)).alias("weight"))
 
