@@ -92,9 +92,9 @@ def detect_header_rows(spark: SparkSession, folder: str, settings: RunSettings =
 def date_format_profile(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     p = _p(spark, folder, settings)
     return quality.date_format_profile([
-        ("SALES_ORDERS", p.sources.sales_orders, "order_date"),
-        ("CUSTOMERS", p.sources.customers, "date_of_birth"),
-        ("CUSTOMERS", p.sources.customers, "signup_date"),
+        ("sales_orders", p.sources.sales_orders, "order_date"),
+        ("customers", p.sources.customers, "date_of_birth"),
+        ("customers", p.sources.customers, "signup_date"),
     ])
 
 

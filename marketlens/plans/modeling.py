@@ -50,11 +50,17 @@ def _sq_distance(centroid: list[float]) -> Column:
     return sum(((F.col(f) - F.lit(c)) ** 2 for f, c in zip(RFM_FEATURES, centroid)), F.lit(0.0))
 
 
-def _nearest(centroids: dict[int, list[float]]) -> Column:
-    """The cluster with the nearest centroid; the lowest number where several are as near."""
-    return F.array_min(F.array(*[
-        F.struct(_sq_distance(c).alias("distance"), F.lit(i).alias("cluster")) for i, c in sorted(centroids.items())
-    ]))["cluster"]
+def _own_distance(centroids: dict[int, list[float]]) -> Column:
+    """Squared distance to the centroid of a customer's own cluster."""
+    return F.coalesce(*[F.when(F.col("cluster") == i, _sq_distance(c)) for i, c in centroids.items()])
+
+
+def _next_cluster(centroids: dict[int, list[float]], tolerance: float) -> Column:
+    """The cluster with the nearest centroid; customers stay unless it is nearer than their own by ``tolerance``."""
+    nearest = F.array_min(F.array(*[
+        F.struct(_sq_distance(c).alias("distance"), F.lit(i).alias("cluster")) for i, c in sorted(centroids.items())]))
+    own = F.coalesce(_own_distance(centroids), F.lit(float("inf")))
+    return F.when(nearest["distance"] < own * (1 - tolerance) ** 2, nearest["cluster"]).otherwise(F.col("cluster"))
 
 
 def _centroids(assigned: DataFrame) -> dict[int, list[float]]:
@@ -63,24 +69,37 @@ def _centroids(assigned: DataFrame) -> dict[int, list[float]]:
     return {r["cluster"]: [r[f] for f in RFM_FEATURES] for r in rows}
 
 
-def customer_kmeans_segments(dim: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 200) -> DataFrame:
-    """Four RFM clusters: Spark ML k-means, then Lloyd rounds until no customer moves.
+def settle(assigned: DataFrame, k: int, tolerance: float = 1e-9) -> DataFrame:
+    """Move customers to nearer centroids until all stay; ``customer_id``, ``cluster`` and ``distance``.
 
-    Fails if customers still move after ``max_rounds``. A cluster that loses all customers stays empty.
+    An empty cluster starts again at the customer farthest from its own centroid. Clusters stay empty only
+    if there are fewer than ``k`` different customers. Every move brings customers nearer to their
+    centroids by at least ``tolerance``, so the rounds end.
     """
+    while True:
+        centroids = _centroids(assigned)
+        if not centroids:  # no customers
+            return assigned.select("customer_id", "cluster", F.lit(0.0).alias("distance"))
+        empty = [i for i in range(k) if i not in centroids]
+        if empty:
+            far = assigned.select(*RFM_FEATURES, _own_distance(centroids).alias("distance")).orderBy(
+                F.desc("distance"), *RFM_FEATURES).first()
+            if far["distance"] > 0:
+                centroids[empty[0]] = [far[f] for f in RFM_FEATURES]
+        moved = assigned.withColumn("next", _next_cluster(centroids, tolerance))
+        if moved.where("next != cluster").isEmpty():
+            return assigned.select("customer_id", "cluster", F.sqrt(_own_distance(centroids)).alias("distance"))
+        assigned = moved.select("customer_id", *RFM_FEATURES, F.col("next").alias("cluster")).checkpoint()
+
+
+def customer_kmeans_segments(dim: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Four RFM clusters: Spark ML k-means, then rounds until no customer is nearer to another centroid."""
     features = rfm_features(dim).checkpoint()
     vectors = VectorAssembler(inputCols=RFM_FEATURES, outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features").fit(vectors)
     assigned = model.transform(vectors).select("customer_id", *RFM_FEATURES,
                                                F.col("prediction").cast("int").alias("cluster")).checkpoint()
-    for _ in range(max_rounds):
-        centroids = _centroids(assigned)
-        moved = assigned.withColumn("next", _nearest(centroids))
-        if moved.where("next != cluster").isEmpty():
-            own = F.coalesce(*[F.when(F.col("cluster") == i, _sq_distance(c)) for i, c in centroids.items()])
-            return assigned.select("customer_id", "cluster", F.sqrt(own).alias("distance"))
-        assigned = moved.select("customer_id", *RFM_FEATURES, F.col("next").alias("cluster")).checkpoint()
-    raise RuntimeError(f"customers still change clusters after {max_rounds} rounds")
+    return settle(assigned, k)
 
 
 # Windows of purchase history ------------------------------------------------------
