@@ -17,7 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
-    analysis, attribution, cleaning, cohorts, currency, customers, delivery_gate, history, quality, refresh, reports)
+    analysis, attribution, cleaning, cohorts, conversion, currency, customers, delivery_gate, history, order_dates,
+    quality, refresh, reports)
 from marketlens.plans.pipeline import Pipeline
 from marketlens.schemas import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES_ORDERS
 from marketlens.settings import DEFAULT_SETTINGS, RunSettings
@@ -27,7 +28,7 @@ from marketlens.sources.warehouse import Warehouse
 
 
 def _p(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> Pipeline:
-    return Pipeline.from_folder(spark, folder, settings)
+    return Pipeline.from_folder(spark, folder, settings, _wh(spark, folder, settings))
 
 
 def _wh(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> Warehouse:
@@ -360,6 +361,33 @@ def customer_segment_history(spark: SparkSession, folder: str, settings: RunSett
     return history.customer_segment_history(_p(spark, folder, settings).fact, settings)
 
 
+def rolling_active_customers(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return history.rolling_active_customers(_p(spark, folder, settings).clean_sales, as_of=settings.as_of)
+
+
+def revenue_as_known(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return history.revenue_as_known(_p(spark, folder, settings).staged_sales)
+
+
+def repair_order_dates(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write clean sales with repaired dates, and a table that counts the repairs; return the dates."""
+    p = _p(spark, folder, settings)
+    repaired = p.warehouse.store("clean", "REPAIRED_SALES_ORDERS", lambda: order_dates.repair_order_dates(
+        p.raw_sales, settings.run_ts))
+    p.warehouse.store("clean", "REPAIR_REPORT", lambda: order_dates.repair_report(repaired))
+    return repaired.select("order_id", "order_date", "landed_date", "repaired_date")
+
+
+def product_view_conversion(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    views = spark.read.parquet(table_path(folder, "product_views"))
+    return conversion.product_view_conversion(views, _p(spark, folder, settings).clean_sales)
+
+
+def discount_effect_like_for_like(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return conversion.discount_effect_like_for_like(
+        _p(spark, folder, settings).clean_sales, _rates(spark, folder), settings)
+
+
 def orphan_sales_keys(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     p = _p(spark, folder, settings)
     return attribution.orphan_sales_keys(p.clean_sales, p.clean_customers, p.clean_products)

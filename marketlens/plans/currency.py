@@ -44,7 +44,8 @@ def _net_local() -> Column:
     return quantity * F.col("unit_price_local") * (F.lit(1).cast("decimal(1,0)") - F.col("discount_pct"))
 
 
-def _converted(sales: DataFrame, rates: DataFrame) -> DataFrame:
+def converted_sales(sales: DataFrame, rates: DataFrame) -> DataFrame:
+    """Clean sales with their rate, and revenue and profit in US dollars; NULL where no rate applies."""
     cost = F.col("quantity").cast("decimal(10,0)") * F.col("cost_per_unit_local")
     return sales.join(rates_by_order_day(sales, rates), ["currency_code", "order_date"], "left").withColumns({
         "net_revenue_local": _net_local(),
@@ -55,7 +56,7 @@ def _converted(sales: DataFrame, rates: DataFrame) -> DataFrame:
 
 def sales_in_usd(sales: DataFrame, rates: DataFrame) -> DataFrame:
     """Every clean sale with its rate and its revenue and profit in US dollars; NULL where no rate applies."""
-    return _converted(sales, rates).select(*USD_COLUMNS)
+    return converted_sales(sales, rates).select(*USD_COLUMNS)
 
 
 def sales_without_rate(converted: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def constant_currency_growth(sales: DataFrame, rates: DataFrame) -> DataFrame:
     """Yearly dollar revenue per region and its growth, as reported and at last year's mean rates."""
     last_year = valid_rates(rates).groupBy("currency_code", (F.year("rate_date") + 1).alias("order_year")).agg(
         F.avg("usd_per_unit").alias("mean_rate"))
-    by_currency = (_converted(sales, rates).where("net_revenue_usd is not null")
+    by_currency = (converted_sales(sales, rates).where("net_revenue_usd is not null")
                    .groupBy("region", F.year("order_date").alias("order_year"), "currency_code")
                    .agg(F.sum("net_revenue_usd").alias("usd"), F.sum("net_revenue_local").cast("double").alias("local")))
     yearly = (by_currency.join(last_year, ["currency_code", "order_year"], "left")

@@ -22,12 +22,16 @@ from marketlens.sources.landing import (SourceTables, check_sales_files, land_cu
 from marketlens.sources.warehouse import Warehouse
 
 
-def delivered_sales(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataFrame:
+def delivered_sales(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Raw sales rows of every delivered file with the declared schema.
 
-    Files are checked once per delivery. The raw table of sales files also tells which ones were refused.
+    With a warehouse, files are checked once per delivery. Its raw table of sales files also tells which
+    ones were refused.
     """
-    checked = warehouse.store("raw", "SALES_FILES", lambda: check_sales_files(spark, table_path(folder, "sales_orders")))
+    def check() -> DataFrame:
+        return check_sales_files(spark, table_path(folder, "sales_orders"))
+
+    checked = warehouse.store("raw", "SALES_FILES", check) if warehouse else check()
     accepted = [row["file"] for row in checked.where("accepted").select("file").collect()]
     return land_sales_orders(spark, accepted)
 
@@ -35,7 +39,7 @@ def delivered_sales(spark: SparkSession, folder: str, warehouse: Warehouse) -> D
 class DeliveredTables:
     """The delivered tables of a folder, each opened when it is first used."""
 
-    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse):
+    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse | None = None):
         self.spark, self.folder, self.warehouse = spark, folder, warehouse
 
     @cached_property
@@ -62,9 +66,8 @@ class Pipeline:
         return self.warehouse.store(layer, name, build) if self.warehouse else build()
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> "Pipeline":
-        """The layers over a folder of delivered tables, with that folder's warehouse."""
-        warehouse = Warehouse.for_source(spark, folder, settings)
+    def from_folder(cls, spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS,
+                    warehouse: Warehouse | None = None) -> "Pipeline":
         return cls(DeliveredTables(spark, folder, warehouse), settings, warehouse)
 
     def with_sales(self, sales: DataFrame, settings: RunSettings | None = None) -> "Pipeline":

@@ -7,6 +7,7 @@ stage with no shuffle; its output row count always equals its input's.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,11 @@ def _stamp(run_ts: dt.datetime):
     return F.lit(run_ts).cast("timestamp")
 
 
-def stage_sales(raw: DataFrame, run_ts: dt.datetime = DEFAULT_SETTINGS.run_ts) -> DataFrame:
-    """Parse mixed-format order dates; round prices, costs and discounts to 2 places."""
+def stage_sales(raw: DataFrame, run_ts: dt.datetime = DEFAULT_SETTINGS.run_ts, also: Sequence[str] = ()) -> DataFrame:
+    """Parse mixed-format order dates; round prices, costs and discounts to 2 places.
+
+    ``also`` names raw columns, as SQL expressions, to carry along.
+    """
     return raw.select(
         "order_id",
         parse_mixed_date("order_date").alias("order_date"),
@@ -35,6 +39,7 @@ def stage_sales(raw: DataFrame, run_ts: dt.datetime = DEFAULT_SETTINGS.run_ts) -
         F.col("loaded_at").cast("timestamp").alias("loaded_at"),
         "source_file",
         _stamp(run_ts).alias("staged_at"),
+        *map(F.expr, also),
     )
 
 

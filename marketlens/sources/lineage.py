@@ -37,6 +37,8 @@ RECIPES = {
     "staging.HELD_BACK_SALES_ORDERS": Recipe(("staging.SALES_ORDERS",)),
     "staging.PUBLISHED_SALES_ORDERS": Recipe(("staging.SALES_ORDERS",)),
     "clean.SALES_ORDERS": Recipe(("staging.SALES_ORDERS",), ("run_ts", "hold_back_deliveries")),
+    "clean.REPAIRED_SALES_ORDERS": Recipe(("raw.SALES_ORDERS",), ("run_ts",)),
+    "clean.REPAIR_REPORT": Recipe(("clean.REPAIRED_SALES_ORDERS",)),
     "clean.CUSTOMERS": Recipe(("staging.CUSTOMERS",), ("as_of", "run_ts")),
     "clean.PRODUCTS": Recipe(("staging.PRODUCTS",), ("as_of", "run_ts")),
     "clean.REJECTED_SALES_ORDERS": Recipe(("staging.SALES_ORDERS",)),

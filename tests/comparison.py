@@ -12,7 +12,7 @@ import duckdb
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("sales_orders", "customers", "products", "exchange_rates"):
+    for name in ("sales_orders", "customers", "products", "exchange_rates", "product_views"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
