@@ -125,10 +125,15 @@ class Pipeline:
         return cleaning.clean_products(self.staged_products, self.settings.as_of, self.settings.run_ts)
 
     # analytics
+    def _build_fact(self) -> DataFrame:
+        # Clean sales are read if they are stored. They are not written on the way, since the fact holds them all.
+        stored = self.warehouse and self.warehouse.is_complete("clean", "SALES_ORDERS")
+        sales = self.clean_sales if stored else self._clean_sales()
+        return fact.fact_sales(sales, self.clean_products, self.clean_customers, self.settings.run_ts)
+
     @cached_property
     def fact(self) -> DataFrame:
-        return self._stored("analytics", "FACT_SALES", lambda: fact.fact_sales(
-            self.clean_sales, self.clean_products, self.clean_customers, self.settings.run_ts))
+        return self._stored("analytics", "FACT_SALES", self._build_fact)
 
     @cached_property
     def metrics(self) -> DataFrame:
