@@ -101,10 +101,11 @@ class _Stock:
         return Run(min(self.counts[length] // n for length, n in items), items)
 
 
-def _fillings(stock: _Stock, first: int, room: int, keep: int, effort: int) -> list[dict[int, int]]:
+def _fillings(stock: _Stock, first: int, room: int, keep: int, effort: int,
+              until_full: bool = True) -> list[dict[int, int]]:
     """The best undominated fillings of ``room`` beside a piece of length ``first``, least waste first.
 
-    Each is pieces by length. The first one met takes the largest length that fits each time, which
+    With ``until_full``, the first one without waste ends the search. Each is pieces by length. The first one met takes the largest length that fits each time, which
     is the best fit. A filling is dominated if one of its pieces could give way to a longer one in
     stock.
     """
@@ -123,7 +124,7 @@ def _fillings(stock: _Stock, first: int, room: int, keep: int, effort: int) -> l
         return False
 
     def search(room: int, longest: int) -> bool:
-        """True when the search can end: a filling without waste was found, or the effort is spent."""
+        """True when the search can end: the filling found is good enough, or the effort is spent."""
         nonlocal left
         left -= 1
         full = True
@@ -140,7 +141,7 @@ def _fillings(stock: _Stock, first: int, room: int, keep: int, effort: int) -> l
             found.append((room, len(found), {x: n for x, n in chosen.items() if n}))
             found.sort(key=lambda f: f[:2])
             del found[keep:]
-        return full and not room
+        return full and not room and until_full
 
     search(room, room)
     return [filling for _, _, filling in found]
@@ -156,20 +157,42 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[Run]:
     return plan
 
 
-def completion_plan(counts: dict[int, int], capacity: int, fillings: int = 3, effort: int = 200,
-                    steps: int = 20_000) -> list[Run]:
+@dataclass(frozen=True)
+class Thoroughness:
+    """``fillings`` alternatives tried at each step, ``effort`` for listing them, and ``steps`` in all.
+
+    An exhaustive search doesn't stop at a full sequence, since other fillings may leave better pieces over, and
+    also tries to use a filling just once. These numbers bound the search, never the pieces packed.
+    """
+
+    fillings: int
+    effort: int
+    steps: int
+    exhaustive: bool
+
+
+#: A quick search, which is enough for most tables, and a complete one for those with few pieces.
+SEARCHES = (Thoroughness(3, 200, 20_000, False), Thoroughness(1_000, 1_000, 4_000, True))
+
+
+def completion_plan(counts: dict[int, int], capacity: int) -> list[Run]:
     """The fewest sequences found for so many pieces of each length.
 
-    ``fillings`` alternatives are tried at each step, ``effort`` bounds the enumeration of one
-    step and ``steps`` the whole search; they bound the search for a better plan, never the pieces
-    packed. The plan is optimal whenever it meets the lower bound.
+    The plan is optimal whenever it meets the lower bound or a search came to its end.
     """
     total = sum(length * n for length, n in counts.items())
     large = sum(n for length, n in counts.items() if 2 * length > capacity)
     least = max(-(-total // capacity), large)
     best = best_fit_plan(counts, capacity)
-    size = sum(run.repeats for run in best)
-    stock, wasted = _Stock(counts), 0
+    for search in SEARCHES:
+        best = _improved(best, counts, capacity, least, search)
+    return best
+
+
+def _improved(best: list[Run], counts: dict[int, int], capacity: int, least: int, search: Thoroughness) -> list[Run]:
+    """A plan with fewer sequences than ``best``, if the search finds one; it ends at ``least`` sequences."""
+    total, size = sum(length * n for length, n in counts.items()), sum(run.repeats for run in best)
+    stock, wasted, steps = _Stock(counts), 0, search.steps
     taken: list[tuple[Run, list[Run]]] = []  # each step with its alternatives not yet tried
     while size > least and steps > 0:
         steps -= 1
@@ -177,7 +200,10 @@ def completion_plan(counts: dict[int, int], capacity: int, fillings: int = 3, ef
         if wasted <= (size - 1) * capacity - total:
             if stock.lengths:
                 first = stock.lengths[-1]
-                options = [stock.run_of(f) for f in _fillings(stock, first, capacity - first, fillings, effort)]
+                options = [stock.run_of(f) for f in _fillings(
+                    stock, first, capacity - first, search.fillings, search.effort, not search.exhaustive)]
+                if search.exhaustive:
+                    options += [Run(1, run.items) for run in options if run.repeats > 1]
             else:
                 best = [run for run, _ in taken]
                 size = sum(run.repeats for run in best)

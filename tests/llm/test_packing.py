@@ -59,6 +59,24 @@ def test_plan_is_as_small_as_brute_force():
     assert beaten
 
 
+def test_a_full_sequence_does_not_end_the_search():
+    assert sum(r.repeats for r in completion_plan(Counter([10, 10, 10, 9, 8, 8, 6, 5, 5, 5, 4]), 20)) == 4
+    rng = random.Random(9)
+    for _ in range(3000):
+        capacity = rng.choice((10, 20, 30))
+        items = [rng.randint(1, rng.choice((capacity, capacity // 2))) for _ in range(rng.randint(4, 10))]
+        # Fewest sequences, and then the most room in the last one, for every subset of the items.
+        best = {0: (0, 0)}
+        for subset in range(1, 1 << len(items)):
+            options = []
+            for i, item in enumerate(items):
+                if subset >> i & 1:
+                    sequences, room = best[subset ^ 1 << i]
+                    options.append((sequences, room + item) if room + item <= 0 else (sequences + 1, item - capacity))
+            best[subset] = min(options)
+        assert sum(r.repeats for r in completion_plan(Counter(items), capacity)) == best[max(best)][0], items
+
+
 def test_every_token_is_placed_once(spark, documents, odd, prose):
     docs = documents([(100 + n, prose(n, 1 + n % 40)) for n in range(60)]).union(odd)
     rows = packed_documents(docs, capacity=256).collect()
