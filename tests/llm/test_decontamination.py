@@ -2,7 +2,9 @@ import random
 
 import numpy as np
 
-from marketlens.llm.decontamination import align, contaminated, without_contaminated
+from marketlens.llm.batches import texts
+from marketlens.llm.decontamination import (
+    align, candidate_passages, contaminated, item_parts, rare_seeds, without_contaminated)
 
 
 def slow_align(passage: list[int], item: list[int]) -> float:
@@ -55,6 +57,41 @@ def test_finds_copies_with_a_change_every_few_words(spark, documents, prose):
         (50, 0), *((100 * every + n, n) for every in (5, 6, 7) for n in range(3))}
 
 
+def test_common_phrases_join_few_rows(spark, documents, prose):
+    phrase = "which of the following statements is correct"
+    items = spark.createDataFrame([(n, f"{prose(n, 2)} {phrase} {prose(500 + n, 1)}") for n in range(100)] + [(100, phrase)],
+                                  "item_id long, text string")
+    docs = documents([(n, f"{prose(1000 + n, 3)} {phrase} {prose(2000 + n, 3)}") for n in range(100)]
+                     + [(500, f"{prose(7, 2)} {phrase} {prose(507, 1)}")])
+    parts = item_parts(texts(items, "item_id", "text"), 4).select("part_id", "words")
+    seeds = rare_seeds(texts(docs, "doc_id", "text"), parts, 4, most_parts=10, most_docs=1000)
+    # 101 for the item that is the phrase alone, and some where the word beside it is the same by chance; not 100 x 100.
+    assert candidate_passages(texts(docs, "doc_id", "text"), seeds).count() < 200
+    found = {(r["doc_id"], r["item_id"]) for r in contaminated(docs, items).collect()}
+    assert found == {(500, 7), (500, 100), *((n, 100) for n in range(100))}
+
+
+def test_phrases_of_many_documents_are_lengthened_but_leaks_are_not(spark, documents, prose):
+    phrase = "at the end of the day"
+    items = spark.createDataFrame([(1, f"{prose(1, 1)} {phrase} {prose(2, 2)}"), (2, prose(3, 2))], "item_id long, text string")
+    docs = documents([(n, f"{prose(1000 + n, 2)} {phrase} {prose(2000 + n, 2)}") for n in range(50)]
+                     + [(100 + n, f"{prose(3000 + n, 2)} {prose(3, 2)}") for n in range(50)]
+                     + [(500, f"{prose(1, 1)} {phrase} {prose(2, 2)}")])
+    parts = item_parts(texts(items, "item_id", "text"), 4).select("part_id", "words")
+    seeds = rare_seeds(texts(docs, "doc_id", "text"), parts, 4, most_parts=10, most_docs=20)
+    assert candidate_passages(texts(docs, "doc_id", "text"), seeds).count() < 60
+    found = {(r["doc_id"], r["item_id"]) for r in contaminated(docs, items, most_docs=20).collect()}
+    assert found == {(500, 1), *((100 + n, 2) for n in range(50))}
+
+
+def test_long_items_are_scored_whole(spark, documents, prose):
+    words = prose(1, 90).split()[:600]
+    docs = documents([(1, " ".join(words)), (2, f"{prose(2, 3)} {' '.join(words[64:128])} {prose(3, 3)}"), (3, prose(4, 50))])
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in contaminated(docs, items).collect()}
+    assert set(found) == {1, 2} and found[1] > 0.999 and 0.1 < found[2] < 0.12
+
+
 def test_rows_are_dropped_by_their_own_text(spark, documents, prose):
     item = prose(1, 4)
     docs = documents([(None, item), (1, item), (1, prose(2, 9)), (None, prose(3, 9))])
