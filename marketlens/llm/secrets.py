@@ -1,8 +1,8 @@
 """Secret scanning with multipart credential linking, in Spark's own functions only.
 
 Some secrets give themselves away: an assignment to a secret's name, an access identifier, a long run of
-hex digits. Others are weak candidates: a bare 40-character key looks like any other token, and is a
-secret only beside the parts it works with. So weak keys are joined with the identifiers and
+hex digits. Others are weak candidates: a bare key of 20 to 128 characters looks like any other token, and is
+a secret only beside the parts it works with. So weak keys are joined with the identifiers and
 endpoints within ``REACH`` characters, and reported only when an identifier is there.
 
 The join is one ordered pass over the parts of each text, so a text full of parts costs no more than
@@ -24,15 +24,20 @@ BASE = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
+#: A key has a digit and a capital. Unless it has exactly 40 characters, it must look more random, so that names in code
+#: don't count: small letters too, and digits in two places. What follows "://" is an address.
+_KEY = (r"(?<![A-Za-z0-9+/_.-])(?!(?<=:)//)(?=[A-Za-z+/_-]{0,127}[0-9])(?=[a-z0-9+/_-]{0,127}[A-Z])"
+        r"(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/_-])"
+        r"|(?=[A-Z0-9+/_-]{0,127}[a-z])[A-Za-z+/_-]{0,127}[0-9]{1,127}[A-Za-z+/_-]{1,127}[0-9])"
+        r"[A-Za-z0-9+/_-]{20,128}+(?!\.?[A-Za-z0-9+/_-])")
 #: Parts that mean something only together.
 PARTS = {
-    "key": (r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?!\.?[A-Za-z0-9+/_-])",
-            0, 40),
+    "key": (_KEY, 0, 20),
     "identifier": (r"""(?i:client_?id|account_?id|user_?name|login)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]+)""", 1, 3),
     "endpoint": (r"[a-z][a-z0-9+]{1,9}://[A-Za-z0-9._:/-]+", 0, 8),
 }
 #: Quick tests that leave out most texts and no text with a span.
-_HINTS = {"hex": "[0-9a-f]{24}", "access": "AKIA[A-Z0-9]{16}", "key": "[A-Za-z0-9+/]{40}"}
+_HINTS = {"hex": "[0-9a-f]{24}", "access": "AKIA[A-Z0-9]{16}", "key": "[A-Za-z0-9+/_-]{20}"}
 
 SPAN = "kind", "start", "end"
 
