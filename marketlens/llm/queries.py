@@ -7,6 +7,7 @@ Each takes a session and the folder that holds the tables ``documents``, ``label
 from __future__ import annotations
 
 import itertools
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal data replaced by pseudonyms, and how many values were."""
+    """Every document with personal data replaced by pseudonyms, and how many values were.
+
+    The key is ``spark.marketlens.pseudonymKey``. Where that is unset, each run makes up a key and forgets it, so
+    its pseudonyms are linked with each other only and nobody can reverse them.
+    """
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    key = spark.conf.get("spark.marketlens.pseudonymKey", "unset")
+    key = spark.conf.get("spark.marketlens.pseudonymKey", None) or os.urandom(32).hex()
     return pseudonyms.pseudonymize(docs, key, found_col="n_replaced")
 
 

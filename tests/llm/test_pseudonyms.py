@@ -1,5 +1,6 @@
 """All personal data here is made up for the tests."""
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
@@ -24,6 +25,37 @@ def test_dates_and_addresses_are_permuted(spark):
     assert len(found) == 3000 and all(re.fullmatch(FORMATS["address"], x) for x in found)
 
 
+def test_local_formats_are_permuted(spark):
+    days = spark.range(0, 72_900, 5).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
+    slashed = days.select(F.date_format("d", "dd/MM/yyyy").alias("v")).union(
+        days.where("day(d) > 12").select(F.date_format("d", "MM/dd/yyyy").alias("v")))
+    found = [r[0] for r in slashed.select(pseudonym(F.col("v"), "k")).collect()]
+    assert len(set(found)) == len(found) == slashed.count()
+    for value in found:
+        a, b, year = map(int, value.split("/"))
+        dt.date(year, a if b > 12 else b, b if b > 12 else a)
+    numbers = spark.range(0, 898 * 99, 7).select(F.format_string(
+        "%03d-%02d-%04d", F.floor(F.col("id") / 99) + 1 + (F.floor(F.col("id") / 99) >= 665).cast("int"), F.col("id") % 99 + 1,
+        F.col("id") % 9999 + 1).alias("v"))
+    found = {r[0] for r in numbers.select(pseudonym(F.col("v"), "k")).collect()}
+    assert len(found) == numbers.count() and all(re.fullmatch(FORMATS["social_security"], x) for x in found)
+
+
+def test_local_formats_in_text(documents):
+    values = ["(555) 123-4567", "020 7946 0958", "123-45-6789", "31/12/1980", "12/31/1980", "31.12.1980", "1980-12-31",
+              "3782 822463 10005", "555-123-4567"]
+    stay = "Not 666-12-3456, 31/02/1980, 12/2024, 1.2.3, 10/11/12, 100-200 or 0.1234."
+    row = pseudonymize(documents([(1, f"{'; '.join(values)}. {stay}")]), "k", found_col="n").first()
+    new = row["text"].removesuffix(f". {stay}").split("; ")
+    assert row["text"].endswith(stay) and len(new) == len(values)
+    for old, value in zip(values, new, strict=True):
+        assert value != old and re.sub(r"\d", "0", value) == re.sub(r"\d", "0", old)
+    day, month, year = new[3].split("/")
+    assert new[5] == f"{day}.{month}.{year}" and new[6] == f"{year}-{month}-{day}"  # one day, however it is written
+    assert re.sub(r"\D", "", new[0]) == re.sub(r"\D", "", new[8])
+    assert documents([(1, new[7].replace(" ", ""))]).select(check_sum(F.col("text"))).first()[0] == 0
+
+
 def test_neighbouring_numbers_are_replaced_one_by_one(documents):
     text = "7536784127813050 48451681144 and f3ef4d6b275512345678 in 2024 for 12345678"
     found = pseudonymize(documents([(1, text)]), "k", found_col="found").first()
