@@ -85,8 +85,12 @@ def quarantined_rows(spark: SparkSession, output_folder: str) -> DataFrame:
             .select(*STAGED_SALES_COLUMNS, "reject_reason"))
 
 
-def decided_stream(spark: SparkSession, output_folder: str, files_per_trigger: int = 16) -> DataFrame:
-    """The cleaner's output as a stream, for downstream running aggregates."""
+def decided_stream(spark: SparkSession, output_folder: str, files_per_trigger: int = 2000) -> DataFrame:
+    """The cleaner's output as a stream, for downstream running aggregates.
+
+    The cleaner writes many files per micro-batch. A reader that is behind takes many at once, since each of its
+    own micro-batches reads and writes the state of every partition, however few rows it has.
+    """
     schema = spark.read.parquet(output_folder).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(output_folder))
