@@ -3,6 +3,9 @@
 A file lands if its header names exactly the table's columns, in any order. Only headers are read to
 decide that. In the files, NULL is an empty field and an empty text is a pair of quotes; quotes within
 a text are doubled.
+
+A value may hold line breaks, so Spark reads such a file from start to end in one task. Large files are looked
+through first: if each of their lines is a record of its own, tasks share them in parts.
 """
 
 from __future__ import annotations
@@ -26,6 +29,11 @@ WRITE_OPTIONS = _FORMAT | {"nullValue": "", "emptyValue": '""'}
 _NO_VALUE = "￿no value"
 READ_OPTIONS = _FORMAT | {"nullValue": _NO_VALUE, "emptyValue": "", "multiLine": True, "maxCharsPerColumn": -1}
 
+#: A line that is a whole record: quotes stand only around values, and doubled within them. Carriage returns, which
+#: may belong to a line break, are left to the reader of whole files.
+_VALUE = r'(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^",\r]*+)'
+_RECORD = rf"\A{_VALUE}(?:,{_VALUE})*+\z"
+
 
 @dataclass(frozen=True)
 class SortedFiles:
@@ -68,8 +76,30 @@ def sort_files(spark: SparkSession, folder: str, schema: T.StructType) -> Sorted
     return SortedFiles(accepted, refused)
 
 
+def _in_parts(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The large files that can be read in parts, since no record goes over several lines."""
+    listed = spark.read.format("binaryFile").load(paths).where(F.col("length") > SMALL_FILE)
+    large = {row["file_path"]: row["path"] for row in listed.select("path", "_metadata.file_path").collect()}
+    if not large:
+        return set()
+    line = F.col("value")
+    # The reader of parts leaves out lines of blanks, which may be records.
+    whole = line.rlike(_RECORD) & line.rlike(r"[^\x00-\x20]")
+    lines = spark.read.option("lineSep", "\n").text(list(large.values()))
+    broken = lines.where(~whole).select("_metadata.file_path").distinct().collect()
+    return set(large.values()) - {large[row["file_path"]] for row in broken}
+
+
+def read_csv(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """The rows of headed CSV files that all have the columns of ``schema`` in this order."""
+    parts = _in_parts(spark, paths)
+    reads = [(False, [path for path in paths if path in parts]), (True, [path for path in paths if path not in parts])]
+    return reduce(DataFrame.union, [spark.read.options(**READ_OPTIONS | {"multiLine": over_lines}).schema(schema).csv(some)
+                                    for over_lines, some in reads if some])
+
+
 def read_files(spark: SparkSession, files: SortedFiles, schema: T.StructType) -> DataFrame:
     """The rows of all accepted files, in the columns of ``schema``."""
-    parts = [spark.read.options(**READ_OPTIONS).schema(T.StructType([schema[n] for n in names])).csv(paths)
-             .select(*schema.names) for names, paths in files.accepted.items()]
+    parts = [read_csv(spark, paths, T.StructType([schema[n] for n in names])).select(*schema.names)
+             for names, paths in files.accepted.items()]
     return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)

@@ -53,8 +53,7 @@ def read_text(spark: SparkSession, folder: str) -> DataFrame:
     for path, names in deliveries.headers(spark, folder).items():
         if names:
             groups.setdefault(names, []).append(path)
-    parts = [spark.read.options(**deliveries.READ_OPTIONS)
-             .schema(T.StructType([T.StructField(name, T.StringType()) for name in names])).csv(paths)
+    parts = [deliveries.read_csv(spark, paths, T.StructType([T.StructField(name, T.StringType()) for name in names]))
              for names, paths in groups.items()]
     if not parts:
         return spark.createDataFrame([], T.StructType([]))

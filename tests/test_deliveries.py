@@ -6,6 +6,7 @@ import datetime as dt
 
 from marketlens import jobs
 from marketlens.schemas import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES_ORDERS
+from marketlens.sources import deliveries
 from marketlens.sources.deliveries import WRITE_OPTIONS
 from marketlens.sources.warehouse import Warehouse
 
@@ -98,3 +99,26 @@ def test_many_files_are_checked_on_executors(spark, tmp_path):
     assert jobs.load_raw_sales_orders(spark, str(tmp_path)).count() == 91
     files = Warehouse.for_source(spark, str(tmp_path)).read("raw", "SALES_FILES").collect()
     assert len(files) > 64 and [r["file"].split("/")[-2] for r in files if not r["accepted"]] == ["text-quantity"]
+
+
+def test_large_files_are_read_in_parts_unless_values_hold_line_breaks(spark, tmp_path, monkeypatch):
+    """Made-up texts, as in the other tests; files count as large from 1 kB on."""
+    monkeypatch.setattr(deliveries, "SMALL_FILE", 1000)
+    on_one_line = [text for text in ODD_TEXTS if not text or not set(text) & {"\n", "\r"}]
+    for name, texts, blank in [("one line", on_one_line, b""), ("breaks", ODD_TEXTS, b""), ("blank", on_one_line, b" \n")]:
+        sales = spark.createDataFrame([_sale(t, n) for n, t in enumerate(texts * 3)], RAW_SALES_ORDERS).coalesce(1)
+        sales.write.options(**WRITE_OPTIONS).csv(f"{tmp_path}/written/{name}")
+        [file] = (tmp_path / "written" / name).glob("*.csv")
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "sales.csv").write_bytes(file.read_bytes() + blank)
+        files = deliveries.sort_files(spark, f"{tmp_path}/{name}", RAW_SALES_ORDERS)
+        [paths] = files.accepted.values()
+        whole = spark.read.options(**deliveries.READ_OPTIONS).schema(RAW_SALES_ORDERS).csv(paths)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        try:
+            read = deliveries.read_files(spark, files, RAW_SALES_ORDERS)
+            assert (read.rdd.getNumPartitions() > 1) == (name == "one line")
+            assert sorted(map(repr, read.collect())) == sorted(map(repr, whole.collect()))
+            assert blank or sorted(map(repr, read.collect())) == sorted(map(repr, sales.collect()))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
