@@ -8,11 +8,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from marketlens import jobs
+from marketlens import jobs, session
 from marketlens.plans.quality import detect_header_rows
 from marketlens.schemas import RAW_CUSTOMERS
 from marketlens.settings import DEFAULT_SETTINGS
+from marketlens.sources import storage
 from marketlens.sources.landing import read_csv_declared, read_csv_inferred
+from marketlens.sources.warehouse import Warehouse
 
 
 def test_refresh_twice_gives_same_tables(spark, small_folder):
@@ -88,3 +90,19 @@ def test_recency_is_measured_to_the_given_day(spark, small_folder):
     then = {r["customer_id"]: r["days_since_last_order"] for r in jobs.customer_metrics(spark, small_folder, later).collect()}
     assert then == {c: None if d is None else d + 100 for c, d in now.items()}
 
+
+
+def test_shuffles_are_fitted_to_the_delivered_sales(spark, tmp_path, monkeypatch):
+    usual = session.shuffle_partitions(spark)
+    spark.range(1000).write.parquet(f"{tmp_path}/sales_orders.parquet")
+    size = storage.stored_bytes(spark, f"{tmp_path}/sales_orders.parquet")
+    try:
+        Warehouse.for_source(spark, str(tmp_path))
+        assert session.shuffle_partitions(spark) == usual
+        monkeypatch.setattr(session, "PARTITION_BYTES", size // 50)
+        Warehouse.for_source(spark, str(tmp_path))
+        assert 50 <= session.shuffle_partitions(spark) <= 52
+        session.fit_shuffles(spark, 1)
+        assert 50 <= session.shuffle_partitions(spark) <= 52
+    finally:
+        spark.conf.unset(session.FIRST_PARTITIONS)
